@@ -97,12 +97,20 @@ def incident_profile(incidents: DataFrame, codes: DataFrame) -> DataFrame:
     return out
 
 
-def incident_profile_report(spark: SparkSession, incidents_csv: str, codes_csv: str, out_path: str) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: T.StructType, null_value: str = "") -> DataFrame:
+    """CSV with a header and a declared schema; `null_value` is the text that stands for NULL
+    (a quoted empty field stays an empty string)."""
+    return (spark.read.schema(schema).option("header", True).option("nullValue", null_value)
+            .option("emptyValue", "").csv(path))
+
+
+def incident_profile_report(spark: SparkSession, incidents_csv: str, codes_csv: str, out_path: str,
+                            null_value: str = "") -> DataFrame:
     """Batch job: read the incident and code CSV files (header, declared schemas), build the
     profile and write it as a single Parquet file. Fails if `out_path` exists. Returns the
     written report read back."""
-    incidents = spark.read.schema(INCIDENT_SCHEMA).option("header", True).csv(incidents_csv)
-    codes = spark.read.schema(CODE_SCHEMA).option("header", True).csv(codes_csv)
+    incidents = read_csv(spark, incidents_csv, INCIDENT_SCHEMA, null_value)
+    codes = read_csv(spark, codes_csv, CODE_SCHEMA, null_value)
     incident_profile(incidents, codes).coalesce(1).write.mode("errorifexists").parquet(out_path)
     return spark.read.parquet(out_path)
 

@@ -59,3 +59,19 @@ def test_profile_edge_cases(spark):
     assert b2["crimes_total"] == 1 and b2["lat"] == -1.0 and b2["frequent_crime_types"] == "ASSAULT"
     a = rows["A"]
     assert a["crimes_total"] == 1 and a["frequent_crime_types"] is None and a["lat"] is None
+
+
+def test_report_from_csv_files(spark, odd_dir, tmp_path):
+    from ravelin.session import read_table
+
+    for name in ["incidents", "offense_codes"]:
+        (read_table(spark, odd_dir, name).write.option("header", True).option("nullValue", "\\N")
+         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+         .csv(str(tmp_path / name)))
+    out = str(tmp_path / "report")
+    df = inc.incident_profile_report(spark, str(tmp_path / "incidents"), str(tmp_path / "offense_codes"), out,
+                                     null_value="\\N")
+    assert_same_rows(df, inc.INCIDENT_PROFILE_SQL, odd_dir)
+    assert len([p for p in (tmp_path / "report").iterdir() if p.name.endswith(".parquet")]) == 1
+    with pytest.raises(Exception):
+        inc.incident_profile_report(spark, str(tmp_path / "incidents"), str(tmp_path / "offense_codes"), out)
