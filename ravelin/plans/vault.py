@@ -15,6 +15,11 @@ Tables (all in one catalog database):
 Every step is idempotent: insert-only steps append only keys not already present, and upserts
 write a complete new version before swapping the table's location, so rerunning a load or
 resuming after a failed step changes nothing.
+
+The large insert-only tables are bucketed (and sorted) on their key, so the anti join that
+finds the new keys shuffles only the incoming batch, never the accumulated target; the hub,
+satellite and link loads read only the staged rows of the extract being loaded (Parquet
+min/max statistics skip the files of earlier loads).
 """
 
 from __future__ import annotations
@@ -29,7 +34,7 @@ from ravelin.functions import hash_diff, hash_key
 from ravelin.operators.hierarchy import flatten_two_levels
 from ravelin.operators.relational import first_per_key
 from ravelin.operators.upsert import duplicate_keys, merge_upsert, new_rows
-from ravelin.session import read_table, run_database, run_dir
+from ravelin.session import broadcast_if_small, read_table, run_database, run_dir
 
 PURCHASE_SCHEMA = T.StructType([
     T.StructField("id", T.LongType()),
@@ -124,9 +129,10 @@ def product_dimension(products: DataFrame, bridge: DataFrame, categories: DataFr
 class VaultLoad:
     """Loads the vault tables of one database from the source tables in `data_dir`."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, database: str | None = None):
+    def __init__(self, spark: SparkSession, data_dir: str, database: str | None = None, buckets: int | None = None):
         self.spark = spark
         self.data_dir = data_dir
+        self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
         self.db = database or run_database(spark, "vault")
         self.root = run_dir(spark, "vault-versions")
         self._create()
@@ -149,27 +155,29 @@ class VaultLoad:
     def table(self, name: str) -> DataFrame:
         return self.spark.table(self.t(name))
 
-    def _create_empty(self, name: str, schema, location: str | None = None) -> None:
+    def _create_empty(self, name: str, schema, location: str | None = None, bucket_on: list[str] | None = None) -> None:
         if self.spark.catalog.tableExists(self.t(name)):
             return
         empty = self.spark.createDataFrame([], schema)
         w = empty.write.format("parquet")
         if location:
             w = w.option("path", location)
+        if bucket_on:
+            w = w.bucketBy(self.buckets, *bucket_on).sortBy(*bucket_on)
         w.saveAsTable(self.t(name))
 
     def _create(self) -> None:
-        self._create_empty("staged_purchases", STAGED_PURCHASES)
+        self._create_empty("staged_purchases", STAGED_PURCHASES, bucket_on=["id"])
         self._create_empty("purchase_rejects", REJECTS)
         self._create_empty("product_rejects", REJECTS)
         self._create_empty("staged_products", STAGED_PRODUCTS, self._version("staged_products"))
-        self._create_empty("hub_products", HUB_PRODUCTS)
-        self._create_empty("hub_purchases", HUB_PURCHASES)
+        self._create_empty("hub_products", HUB_PRODUCTS, bucket_on=["hk_id"])
+        self._create_empty("hub_purchases", HUB_PURCHASES, bucket_on=["hk_id"])
         sat_schema = self.spark.createDataFrame([], STAGED_PRODUCTS).select(
             *[F.col("id").alias(c) if c == "product_id" else F.col(c) for c in SAT_PRODUCT_COLS]).schema
         self._create_empty("sat_products", sat_schema, self._version("sat_products"))
-        self._create_empty("sat_purchases", SAT_PURCHASES)
-        self._create_empty("link_purchases_products", LINK)
+        self._create_empty("sat_purchases", SAT_PURCHASES, bucket_on=["hk_id"])
+        self._create_empty("link_purchases_products", LINK, bucket_on=["product_hk_id", "purchase_hk_id"])
 
     def _version(self, name: str) -> str:
         return f"{self.root}/{name}/v-{uuid.uuid4().hex[:12]}"
@@ -222,12 +230,16 @@ class VaultLoad:
         rows = batch.withColumnRenamed("id", "product_id").select(*target.columns)
         self._swap("sat_products", merge_upsert(target, rows, "hk_id", "product_hash"))
 
-    def load_hub_purchases(self) -> None:
-        rows = self.table("staged_purchases").select(hash_key("id").alias("hk_id"), "load_dt", "id")
+    def staged_in(self, load_dt) -> DataFrame:
+        """Purchases staged by one extract's load."""
+        return self.table("staged_purchases").where(F.col("load_dt") == F.lit(load_dt).cast("timestamp_ntz"))
+
+    def load_hub_purchases(self, load_dt) -> None:
+        rows = self.staged_in(load_dt).select(hash_key("id").alias("hk_id"), "load_dt", "id")
         self._append("hub_purchases", new_rows(rows, self.table("hub_purchases"), ["hk_id"]))
 
-    def load_sat_purchases(self) -> None:
-        s = self.table("staged_purchases")
+    def load_sat_purchases(self, load_dt) -> None:
+        s = self.staged_in(load_dt)
         day = F.to_date("created")
         rows = s.select(
             hash_key("id").alias("hk_id"), "load_dt", "id", "created",
@@ -236,11 +248,21 @@ class VaultLoad:
         )
         self._append("sat_purchases", new_rows(rows, self.table("sat_purchases"), ["hk_id"]))
 
-    def load_link(self) -> None:
-        s = self.table("staged_purchases").select(
+    def load_link(self, load_dt) -> None:
+        """Pairs (product hk, purchase hk) for staged purchases whose product is in the hub.
+        The delta of one load is the purchases it staged, matched against the whole hub, plus
+        earlier purchases whose product entered the hub in this load (a size-checked broadcast
+        of the new hub keys, so the accumulated staging table is never shuffled)."""
+        pairs_of = lambda df: df.select(
             hash_key("product_id").alias("product_hk_id"), hash_key("id").alias("purchase_hk_id"))
-        hub = self.table("hub_products").select(F.col("hk_id").alias("product_hk_id"))
-        pairs = s.join(hub, "product_hk_id", "left_semi").distinct()
+        hub = self.table("hub_products")
+        new_purchases = pairs_of(self.staged_in(load_dt)).join(
+            hub.select(F.col("hk_id").alias("product_hk_id")), "product_hk_id", "left_semi")
+        new_products = hub.where(F.col("load_dt") == F.lit(load_dt).cast("timestamp_ntz")).select(
+            F.col("hk_id").alias("product_hk_id"))
+        old_purchases = pairs_of(self.table("staged_purchases")).join(
+            broadcast_if_small(new_products, 5_000_000), "product_hk_id", "left_semi")
+        pairs = new_purchases.unionByName(old_purchases).distinct()
         self._append("link_purchases_products",
                      new_rows(pairs, self.table("link_purchases_products"), ["product_hk_id", "purchase_hk_id"]))
 
@@ -252,9 +274,9 @@ class VaultLoad:
         self.load_hub_products(batch)
         self.load_sat_products(batch)
         batch.unpersist()
-        self.load_hub_purchases()
-        self.load_sat_purchases()
-        self.load_link()
+        self.load_hub_purchases(load_dt)
+        self.load_sat_purchases(load_dt)
+        self.load_link(load_dt)
 
     def load_all(self) -> "VaultLoad":
         for e in self.extracts():
@@ -341,7 +363,7 @@ def purchase_hub_load(spark: SparkSession, data_dir: str) -> DataFrame:
     v = VaultLoad(spark, data_dir)
     for e in v.extracts():
         v.stage_purchases(e)
-        v.load_hub_purchases()
+        v.load_hub_purchases(e)
     return v.table("hub_purchases")
 
 
@@ -349,7 +371,7 @@ def purchase_satellite_load(spark: SparkSession, data_dir: str) -> DataFrame:
     v = VaultLoad(spark, data_dir)
     for e in v.extracts():
         v.stage_purchases(e)
-        v.load_sat_purchases()
+        v.load_sat_purchases(e)
     return v.table("sat_purchases")
 
 

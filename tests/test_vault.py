@@ -34,7 +34,7 @@ def test_rerun_and_resume_change_nothing(spark, sf_dir):
     v.load_all()
     e = v.extracts()[-1]
     v.stage_purchases(e)
-    v.load_link()
+    v.load_link(e)
     after = {n: normalized(v.table(n).collect()) for n in vault.TABLES}
     assert before == after
 
