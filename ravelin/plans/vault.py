@@ -304,8 +304,10 @@ class VaultLoad:
         """Store the pre-joined table partitioned by c_year and sorted within files; a refresh
         writes a new version and repoints the table."""
         name = self.t("purchase_wide")
-        rows = self.wide_rows().repartition("c_year").sortWithinPartitions(
-            "c_year", "c_month", "parent_category_name", "category_name", "product_name")
+        order = ["c_year", "c_month", "parent_category_name", "category_name", "product_name"]
+        # Range partitioning samples the sort key, so a large year or category is split over
+        # many tasks; each task writes one sorted file per year it holds.
+        rows = self.wide_rows().repartitionByRange(*order).sortWithinPartitions(*order)
         path = self._version("purchase_wide")
         rows.write.mode("errorifexists").partitionBy("c_year").parquet(path)
         self.spark.sql(f"DROP TABLE IF EXISTS {name}")
