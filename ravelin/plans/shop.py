@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ravelin.operators.ordered import RN, Positioned, ntile_of
 from ravelin.operators.relational import first_per_key, latest_version, top_k
 from ravelin.session import broadcast_if_small, read_table
 
@@ -123,8 +124,8 @@ def priced_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return purchase_lines(spark, data_dir).where(F.col("price").isNotNull())
 
 
-def purchase_window_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank functions within each product by price descending (ties by id for row numbers)."""
+def purchase_window_ranks_windowed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank functions with plain windows (each product sorted in one task); kept as a check."""
     lines = priced_lines(spark, data_dir)
     by_price = Window.partitionBy("product_id").orderBy(F.desc("price"))
     by_row = Window.partitionBy("product_id").orderBy(F.desc("price"), F.asc("id"))
@@ -143,8 +144,8 @@ def _ascending(partition="product_id"):
     return Window.partitionBy(partition).orderBy(F.asc("price"), F.asc("id"))
 
 
-def purchase_window_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Prices two rows ahead and behind (default 0.0), and the first and last price of the product."""
+def purchase_window_offsets_windowed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offsets with plain windows; kept as a check."""
     lines = priced_lines(spark, data_dir)
     w = _ascending()
     whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -170,8 +171,8 @@ FRAMES = [
 ]
 
 
-def purchase_window_frames(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Max amount over bounded and unbounded ROWS frames; an empty frame gives NULL."""
+def purchase_window_frames_windowed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row frames with plain windows; kept as a check."""
     lines = priced_lines(spark, data_dir)
     w = _ascending()
     cols = []
@@ -182,6 +183,78 @@ def purchase_window_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.select("id", "product_id", *cols)
 
 
+def purchase_window_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank each line within its product by price descending (row numbers break ties by id):
+    row number, rank, dense rank, quartile, relative rank and cumulative distribution.
+
+    Skew-safe: row numbers come from a range-partitioned global sort (ordered.Positioned);
+    rank and cumulative share follow from the first row number and size of each
+    (product, price) group, dense rank from numbering those groups the same way.
+    """
+    lines = priced_lines(spark, data_dir).select("id", "product_id", "price")
+    pos = Positioned(lines, ["product_id"], [F.desc("price"), F.asc("id")])
+    sizes = pos.group_sizes()
+    groups = pos.numbered.groupBy("product_id", "price").agg(
+        F.min(RN).alias("_first"), F.count(F.lit(1)).alias("_cnt"))
+    dense = Positioned(groups, ["product_id"], [F.desc("price")]).numbered.select(
+        "product_id", "price", "_first", "_cnt", F.col(RN).alias("_drnk"))
+    j = pos.numbered.join(dense, ["product_id", "price"]).join(broadcast_if_small(sizes, 2_000_000), "product_id")
+    n = F.col("_n")
+    return j.select(
+        "id", "product_id", "price",
+        F.col(RN).cast("int").alias("rn"),
+        F.col("_first").cast("int").alias("rnk"),
+        F.col("_drnk").cast("int").alias("drnk"),
+        ntile_of(F.col(RN), n, 4).alias("quartile"),
+        F.when(n > 1, (F.col("_first") - 1) / (n - 1)).otherwise(F.lit(0.0)).alias("pct_rank"),
+        ((F.col("_first") + F.col("_cnt") - 1) / n).alias("cume"),
+    )
+
+
+def purchase_window_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prices two rows ahead and behind (default 0.0), and the first and last price of the
+    product, in (price, id) order. Offsets are exchanged between rows by unique row numbers."""
+    lines = priced_lines(spark, data_dir).select("id", "product_id", "price")
+    pos = Positioned(lines, ["product_id"], [F.asc("price"), F.asc("id")])
+    nb = pos.neighbours("price", [2, -2], carry=["id"])
+    sizes = pos.group_sizes()
+    ends = (pos.numbered.join(broadcast_if_small(sizes, 2_000_000), "product_id")
+            .where((F.col(RN) == 1) | (F.col(RN) == F.col("_n")))
+            .groupBy("product_id").agg(
+                F.max(F.when(F.col(RN) == 1, F.col("price"))).alias("first_price"),
+                F.max(F.when(F.col(RN) == F.col("_n"), F.col("price"))).alias("last_price")))
+    j = nb.join(broadcast_if_small(ends, 2_000_000), "product_id")
+    return j.select(
+        "id", "product_id", F.col("price@0").alias("price"),
+        F.col("price@2").alias("lead2"),
+        F.coalesce(F.col("price@-2"), F.lit(0.0)).alias("lag2"),
+        "first_price", "last_price",
+    )
+
+
+def purchase_window_frames(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Max amount over bounded and unbounded ROWS frames in (price, id) order; an empty frame
+    gives NULL. Bounded frames gather the neighbours at -2..2; unbounded ones use block carries."""
+    lines = priced_lines(spark, data_dir).select("id", "product_id", "price", "amount")
+    pos = Positioned(lines, ["product_id"], [F.asc("price"), F.asc("id")])
+    nb = pos.neighbours("amount", [-2, -1, 0, 1, 2], carry=["id"])
+    run = pos.running("amount").select("product_id", RN, "_before", "_from")
+    whole = lines.groupBy("product_id").agg(F.max("amount").alias("m_start_end"))
+    a = {k: F.col(f"amount@{k}") for k in (-2, -1, 0, 1, 2)}
+    j = nb.join(run, ["product_id", RN]).join(broadcast_if_small(whole, 2_000_000), "product_id")
+    return j.select(
+        "id", "product_id",
+        F.greatest(a[-2], a[-1], a[0]).alias("m_m2_0"),
+        F.greatest(a[-1], a[0], a[1], a[2]).alias("m_m1_p2"),
+        F.greatest(a[-2], a[-1]).alias("m_m2_m1"),
+        F.greatest(a[1], a[2]).alias("m_p1_p2"),
+        a[0].alias("m_0_0"),
+        F.col("_before").alias("m_start_m1"),
+        F.col("_from").alias("m_0_end"),
+        "m_start_end",
+    )
+
+
 def purchase_partition_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line with its order's line count and units and its product's units.
 

@@ -16,6 +16,9 @@ CASES = [
     (shop.purchase_window_ranks, shop.PURCHASE_WINDOW_RANKS_SQL),
     (shop.purchase_window_offsets, shop.PURCHASE_WINDOW_OFFSETS_SQL),
     (shop.purchase_window_frames, shop.PURCHASE_WINDOW_FRAMES_SQL),
+    (shop.purchase_window_ranks_windowed, shop.PURCHASE_WINDOW_RANKS_SQL),
+    (shop.purchase_window_offsets_windowed, shop.PURCHASE_WINDOW_OFFSETS_SQL),
+    (shop.purchase_window_frames_windowed, shop.PURCHASE_WINDOW_FRAMES_SQL),
     (shop.purchase_partition_totals, shop.PURCHASE_PARTITION_TOTALS_SQL),
     (shop.product_snapshot_diff, shop.PRODUCT_SNAPSHOT_DIFF_SQL),
     (shop.top_revenue_lines, shop.TOP_REVENUE_LINES_SQL),
