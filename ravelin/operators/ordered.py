@@ -17,16 +17,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ravelin.session import broadcast_if_small
-
 PID, POS, RN = "_pid", "_pos", "_rn"
 
 
 class Positioned:
     """Rows of `df` in `order` within each `keys` group, with a 1-based row number `_rn`."""
 
-    def __init__(self, df: DataFrame, keys: Sequence[str], order: Sequence[Column], partitions: int | None = None,
-                 block_rows: int = 2_000_000):
+    def __init__(self, df: DataFrame, keys: Sequence[str], order: Sequence[Column], partitions: int | None = None):
         self.keys = list(keys)
         spark = df.sparkSession
         n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -42,9 +39,9 @@ class Positioned:
             F.count(F.lit(1)).alias("_blk_cnt"), F.min(POS).alias("_blk_start")
         )
         before = Window.partitionBy(*self.keys).orderBy(PID).rowsBetween(Window.unboundedPreceding, -1)
-        self.blocks = broadcast_if_small(
-            blocks.withColumn("_blk_off", F.coalesce(F.sum("_blk_cnt").over(before), F.lit(0))), block_rows
-        )
+        # The block table is an aggregate, so AQE measures it after its shuffle and broadcasts
+        # it when small; no separate counting job is needed.
+        self.blocks = blocks.withColumn("_blk_off", F.coalesce(F.sum("_blk_cnt").over(before), F.lit(0)))
         joined = self.rows.join(self.blocks, [PID, *self.keys])
         self.numbered = joined.withColumn(
             RN, (F.col("_blk_off") + F.col(POS) - F.col("_blk_start") + 1).cast("long")
@@ -89,7 +86,7 @@ class Positioned:
             fn("_bv").over(wk.rowsBetween(Window.unboundedPreceding, -1)).alias("_cb"),
             fn("_bv").over(wk.rowsBetween(1, Window.unboundedFollowing)).alias("_ca"),
         )
-        j = local.join(broadcast_if_small(carries, 2_000_000), [PID, *self.keys])
+        j = local.join(carries, [PID, *self.keys])
         return j.select(
             *self.keys, RN, col,
             F.greatest("_cb", "_lb").alias("_before") if fn is F.max else F.least("_cb", "_lb").alias("_before"),

@@ -198,7 +198,7 @@ def purchase_window_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min(RN).alias("_first"), F.count(F.lit(1)).alias("_cnt"))
     dense = Positioned(groups, ["product_id"], [F.desc("price")]).numbered.select(
         "product_id", "price", "_first", "_cnt", F.col(RN).alias("_drnk"))
-    j = pos.numbered.join(dense, ["product_id", "price"]).join(broadcast_if_small(sizes, 2_000_000), "product_id")
+    j = pos.numbered.join(dense, ["product_id", "price"]).join(sizes, "product_id")
     n = F.col("_n")
     return j.select(
         "id", "product_id", "price",
@@ -218,12 +218,12 @@ def purchase_window_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     pos = Positioned(lines, ["product_id"], [F.asc("price"), F.asc("id")])
     nb = pos.neighbours("price", [2, -2], carry=["id"])
     sizes = pos.group_sizes()
-    ends = (pos.numbered.join(broadcast_if_small(sizes, 2_000_000), "product_id")
+    ends = (pos.numbered.join(sizes, "product_id")
             .where((F.col(RN) == 1) | (F.col(RN) == F.col("_n")))
             .groupBy("product_id").agg(
                 F.max(F.when(F.col(RN) == 1, F.col("price"))).alias("first_price"),
                 F.max(F.when(F.col(RN) == F.col("_n"), F.col("price"))).alias("last_price")))
-    j = nb.join(broadcast_if_small(ends, 2_000_000), "product_id")
+    j = nb.join(ends, "product_id")
     return j.select(
         "id", "product_id", F.col("price@0").alias("price"),
         F.col("price@2").alias("lead2"),
@@ -241,7 +241,7 @@ def purchase_window_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     run = pos.running("amount").select("product_id", RN, "_before", "_from")
     whole = lines.groupBy("product_id").agg(F.max("amount").alias("m_start_end"))
     a = {k: F.col(f"amount@{k}") for k in (-2, -1, 0, 1, 2)}
-    j = nb.join(run, ["product_id", RN]).join(broadcast_if_small(whole, 2_000_000), "product_id")
+    j = nb.join(run, ["product_id", RN]).join(whole, "product_id")
     return j.select(
         "id", "product_id",
         F.greatest(a[-2], a[-1], a[0]).alias("m_m2_0"),
