@@ -25,13 +25,14 @@ RECORD_SCHEMA = T.StructType([
 ])
 
 
-def parse_monitor_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
+def parse_monitor_lines(lines: DataFrame, line_col: str = "line", keep_line: bool = False) -> DataFrame:
     """Parse well-formed lines into record columns plus `log_ms`, the log time (UTC) in epoch ms.
     Other line shapes (warnings, stack traces, non-object JSON) are skipped."""
     fields = F.split(strip_whitespace(F.col(line_col)), "\t", -1)
-    staged = lines.select(fields.alias("f")).where(F.size("f") == 5)
+    staged = lines.select(fields.alias("f"), F.col(line_col).alias("line")).where(F.size("f") == 5)
     body = F.get(F.col("f"), 4)
     parsed = staged.select(
+        "line",
         F.get(F.col("f"), 0).alias("log_time"),
         F.from_json(body, RECORD_SCHEMA).alias("r"),
         body.alias("body"),
@@ -39,7 +40,8 @@ def parse_monitor_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     log_ms = F.unix_millis(
         F.try_to_timestamp(F.concat(F.col("log_time"), F.lit(" +0000")), F.lit("yyyy-MM-dd HH:mm:ss,SSS Z"))
     )
-    return parsed.select("r.*", log_ms.alias("log_ms"))
+    extra = ["line"] if keep_line else []
+    return parsed.select("r.*", log_ms.alias("log_ms"), *extra)
 
 
 def monitor_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,41 +80,49 @@ def delivery_audit_frame(lines: DataFrame) -> DataFrame:
     """Per (topic, group, produce minute): produced records, records read once, more than once,
     never, and mean first-read latency.
 
-    Records and reads are aggregated separately and met with equi-joins: produced counts per
-    (topic, minute) join the topic's groups, and per-record read counts join the records, so no
-    record-times-group product is ever materialized.
+    One pipeline reduces the log to a small (topic, group, minute) table: the parsed lines are
+    shuffled once on (topic, partition, offset); repeated lines, the producer time of each
+    record and each group's reads of it are aggregated inside that partitioning, and a window
+    over the record's few rows attaches the produce time to its reads. Producer rows (group
+    NULL) count produced records, reader rows count reads. That small table is persisted; the
+    produced counts meet the topic's groups, so no record-times-group product is built.
     """
-    rec = parse_monitor_lines(lines.distinct())
-    records = (
-        rec.where(F.col("clientType") == "PRODUCER")
-        .groupBy("topic", "partition", "offset")
-        .agg(F.min("timestamp").alias("ts"))
-        .withColumn("minute", epoch_ms_bucket("ts", 60_000))
+    rec = parse_monitor_lines(lines.select("line"), keep_line=True)
+    record = ["topic", "partition", "offset"]
+    keyed = rec.repartition(*record).dropDuplicates([*record, "line"])
+    per_key = keyed.groupBy(*record, "group").agg(
+        F.min(F.when(F.col("clientType") == "PRODUCER", F.col("timestamp"))).alias("ts"),
+        F.count_if(F.col("clientType") == "CONSUMER").alias("n_reads"),
+        F.min(F.when(F.col("clientType") == "CONSUMER", F.col("log_ms"))).alias("first_read"),
     )
-    consumed = rec.where((F.col("clientType") == "CONSUMER") & F.col("group").isNotNull())
-    groups = consumed.select("topic", "group").distinct()
-    produced = records.groupBy("topic", "minute").agg(F.count(F.lit(1)).alias("produced"))
-    per_group = produced.join(groups, "topic")
-    reads = consumed.groupBy("topic", "group", "partition", "offset").agg(
-        F.count(F.lit(1)).alias("n_reads"), F.min("log_ms").alias("first_read")
-    )
-    read_stats = (
-        reads.join(records, ["topic", "partition", "offset"])
-        .groupBy("topic", "group", "minute")
+    timed = per_key.withColumn("rts", F.min("ts").over(Window.partitionBy(*record)))
+    producer = F.col("group").isNull() & F.col("ts").isNotNull()
+    reader = F.col("group").isNotNull() & (F.col("n_reads") > 0)
+    latency = F.when(reader, F.col("first_read") - F.col("rts"))
+    summary = (
+        timed.where(producer | reader)
+        .groupBy("topic", "group", epoch_ms_bucket("rts", 60_000).alias("minute"))
         .agg(
-            F.count_if(F.col("n_reads") == 1).alias("read_once"),
-            F.count_if(F.col("n_reads") > 1).alias("read_more"),
-            F.avg(F.col("first_read") - F.col("ts")).alias("mean_latency_ms"),
+            F.count_if(producer).alias("produced"),
+            F.count_if(reader & (F.col("n_reads") == 1)).alias("read_once"),
+            F.count_if(reader & (F.col("n_reads") > 1)).alias("read_more"),
+            F.sum(latency).alias("lat_sum"),
+            F.count(latency).alias("lat_n"),
         )
+        .persist()
     )
-    out = per_group.join(read_stats, ["topic", "group", "minute"], "left")
+    produced = summary.where(F.col("group").isNull() & F.col("minute").isNotNull()).select("topic", "minute", "produced")
+    groups = summary.where(F.col("group").isNotNull()).select("topic", "group").distinct()
+    stats = summary.where(F.col("group").isNotNull() & F.col("minute").isNotNull()).select(
+        "topic", "group", "minute", "read_once", "read_more", "lat_sum", "lat_n")
+    out = produced.join(groups, "topic").join(stats, ["topic", "group", "minute"], "left")
     once = F.coalesce("read_once", F.lit(0)).cast("bigint")
     more = F.coalesce("read_more", F.lit(0)).cast("bigint")
     return out.select(
         "topic", "group", "minute", "produced",
         once.alias("read_once"), more.alias("read_more"),
         (F.col("produced") - once - more).alias("never_read"),
-        "mean_latency_ms",
+        (F.col("lat_sum") / F.col("lat_n")).alias("mean_latency_ms"),
     )
 
 
