@@ -33,6 +33,7 @@ def ntz(t: dt.datetime) -> Column:
 # -- bronze -------------------------------------------------------------------------------
 
 def batch_id(t: dt.datetime) -> str:
+    """Name of the bronze partition holding the rows loaded after `t`."""
     return t.strftime("%Y%m%d%H%M%S")
 
 
@@ -69,6 +70,7 @@ def ingest_since(spark: SparkSession, src: DataFrame, ts_col: str, bronze_path:
 
 
 def read_bronze(spark: SparkSession, bronze_path: str, columns: list[str]) -> DataFrame:
+    """The bronze table's source columns, or None before the first load."""
     try:
         return spark.read.parquet(bronze_path).select(*columns)
     except Exception:
@@ -92,6 +94,7 @@ def churn_label_frame(tx: DataFrame, key: str, ts: str, as_of: dt.datetime = AS_
 
 
 def churn_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn label of every customer with an order before the cut-off."""
     return churn_label_frame(read_table(spark, data_dir, "orders"), "o_custkey", "o_orderdate")
 
 
@@ -152,6 +155,7 @@ def fit_churn_model(gold: DataFrame, key: str, label: str = "churn", max_depth:
 
 
 def score_churn(model, gold: DataFrame) -> DataFrame:
+    """Class-1 probability and the 0/1 prediction (1 exactly when it exceeds 0.5)."""
     out = model.transform(gold)
     p1 = F.get(vector_to_array("probability"), 1)
     return out.withColumn("probability_1", p1).withColumn("prediction", (F.col("probability_1") > 0.5).cast("int"))
@@ -176,6 +180,7 @@ LOG_SCHEMA = T.StructType([T.StructField("layer", T.StringType()), T.StructField
 
 
 def completed_layers(spark: SparkSession, log_path: str) -> dict:
+    """Layers recorded as finished in the run log, with their row counts."""
     try:
         rows = spark.read.schema(LOG_SCHEMA).parquet(log_path).collect()
     except Exception:

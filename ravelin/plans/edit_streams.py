@@ -10,16 +10,19 @@ from ravelin.streaming.edits import EditFeed
 
 
 def feed(spark: SparkSession, data_dir: str) -> EditFeed:
+    """A fresh deployment folder of the edit-feed chain over the `wiki_edits` files of `data_dir`."""
     return EditFeed(spark, data_dir, run_dir(spark, "edit-feed"))
 
 
 def edit_bot_routing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Route the stream into bot and non-bot outputs (two queries); return both with a route column."""
     f = feed(spark, data_dir)
     f.run_routing()
     return f.routed()
 
 
 def edit_national_channels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Human edits outside English channels, read as a stream from the non-bot output."""
     f = feed(spark, data_dir)
     f.run_routing()
     f.run_national()
@@ -27,42 +30,49 @@ def edit_national_channels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def edit_pair_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Final per-(300 s window, editor, page) edit counts above 1 on the English channel."""
     f = feed(spark, data_dir)
     f.run_pairs()
     return f.pair_counts()
 
 
 def edit_pair_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Final state of the cleaned changelog stream: per group its last non-NULL count."""
     f = feed(spark, data_dir)
     f.run_pairs()
     return f.pair_clean()
 
 
 def edit_channel_running_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Final unwindowed edit count per channel (NULL channel a group of its own)."""
     f = feed(spark, data_dir)
     f.run_channels()
     return f.channel_counts()
 
 
 def edit_schema_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantined records: the first missing required field, with rowtime and diffurl."""
     f = feed(spark, data_dir)
     f.run_validation()
     return f.quarantine()
 
 
 def edit_error_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error entries of the diff-id extraction: 'missing' or 'bad_diff', with rowtime and diffurl."""
     f = feed(spark, data_dir)
     f.run_error_log()
     return f.diff_errors()
 
 
 def edit_stream_replicate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stream copied unchanged to a renamed output, read back."""
     f = feed(spark, data_dir)
     f.run_replica()
     return f.replica()
 
 
 def edit_serving_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bot stream landed as typed serving rows partitioned by UTC day, read back."""
     f = feed(spark, data_dir)
     f.run_routing()
     f.run_serving()
@@ -70,6 +80,7 @@ def edit_serving_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def edit_stream_deploy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deploy the chain in order, drain it, and report each output's final row count."""
     return feed(spark, data_dir).deploy()
 
 

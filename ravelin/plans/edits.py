@@ -18,6 +18,7 @@ HOUR_MS = 3_600_000
 
 
 def edits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The edit events table."""
     return read_table(spark, data_dir, "wiki_edits")
 
 
@@ -46,10 +47,12 @@ def edit_top_channels(spark: SparkSession, data_dir: str, lo: str = "2025-03-10
 
 
 def edit_top_pages(spark: SparkSession, data_dir: str, k: int = 25) -> DataFrame:
+    """Top pages by edit count (repeats counted), ties by page name."""
     return _top_counts(edits(spark, data_dir), "wikipage", k)
 
 
 def edit_top_editors(spark: SparkSession, data_dir: str, k: int = 25) -> DataFrame:
+    """Top editors by edit count (repeats counted), ties by user name."""
     return _top_counts(edits(spark, data_dir), "username", k)
 
 
@@ -65,10 +68,12 @@ def _hourly(df: DataFrame) -> DataFrame:
 
 
 def rate_series(df: DataFrame) -> DataFrame:
+    """Rows per UTC hour of event time."""
     return _hourly(df).groupBy("bucket_start").agg(F.count(F.lit(1)).alias("edits"))
 
 
 def metric_series(df: DataFrame, col: str = "bytechange", out: str = "mean_bytes") -> DataFrame:
+    """Mean of `col` per UTC hour of event time (NULL when no value)."""
     return _hourly(df).groupBy("bucket_start").agg(F.avg(col).alias(out))
 
 
@@ -82,14 +87,17 @@ def share_series(df: DataFrame, flags=("isbot", "isminor", "isnew", "isunpatroll
 
 
 def edit_rate_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Edits per UTC hour of event time."""
     return rate_series(edits(spark, data_dir))
 
 
 def edit_bytes_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean byte change per UTC hour of event time."""
     return metric_series(edits(spark, data_dir))
 
 
 def edit_flag_share_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC hour, the percentage of bot, minor, new and unpatrolled edits."""
     out = share_series(edits(spark, data_dir))
     return out.select("bucket_start", "bot_pct", "minor_pct", "new_pct", "unpatrolled_pct")
 

@@ -12,6 +12,7 @@ from ravelin.sources import nested_text as nt
 
 
 def parse_employee_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """Parse nested delimited lines into typed nested columns (see the module docstring)."""
     f = F.split(F.col(line_col), "\\|", -1)
     return lines.select(
         F.get(f, 0).alias("name"),
@@ -44,6 +45,7 @@ def render_employee_lines(df: DataFrame) -> DataFrame:
 
 
 def employees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The employee lines table parsed into nested columns."""
     return parse_employee_lines(read_table(spark, data_dir, "employee_lines"))
 
 

@@ -45,6 +45,7 @@ def parse_monitor_lines(lines: DataFrame, line_col: str = "line", keep_line: boo
 
 
 def monitor_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monitoring log parsed into one row per well-formed record line."""
     return parse_monitor_lines(read_table(spark, data_dir, "monitor_log"))
 
 
@@ -127,6 +128,7 @@ def delivery_audit_frame(lines: DataFrame) -> DataFrame:
 
 
 def delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per (topic, group, produce minute) delivery counts and read latency."""
     return delivery_audit_frame(read_table(spark, data_dir, "monitor_log"))
 
 

@@ -121,6 +121,7 @@ def product_price_percentiles(spark: SparkSession, data_dir: str, accuracy: int
 
 
 def priced_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct purchase lines that carry a price."""
     return purchase_lines(spark, data_dir).where(F.col("price").isNotNull())
 
 

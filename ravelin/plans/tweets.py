@@ -11,6 +11,7 @@ from ravelin.session import read_table, run_dir
 
 
 def labelled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled posts with their declared schema."""
     return read_table(spark, data_dir, "tweets_labelled", schema=text.LABELLED_SCHEMA)
 
 
@@ -20,6 +21,7 @@ def tweet_label_balance_from_csv(spark: SparkSession, csv_path: str) -> DataFram
 
 
 def tweet_term_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hashed term counts (1,000 buckets) of each distinct post, one row per non-empty bucket."""
     posts = labelled(spark, data_dir).dropDuplicates(["id"])
     return text.term_frequency(posts).select("id", F.col("bucket").cast("int"), "tf")
 
@@ -43,6 +45,7 @@ def tweet_logistic_train(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_save_reload(spark: SparkSession, data_dir: str, seed: int = 42):
+    """Fit the forest, save it, and reload it from its path; returns posts, fitted, reloaded, path."""
     posts = labelled(spark, data_dir)
     model = text.fit(posts, text.forest(seed))
     path = run_dir(spark, "tweet-model") + "/model"

@@ -139,6 +139,7 @@ class VaultLoad:
 
     # -- sources ---------------------------------------------------------------------------
     def source(self, name: str, schema: T.StructType) -> DataFrame:
+        """A source table read with its declared schema."""
         return read_table(self.spark, self.data_dir, name, schema=schema)
 
     def extracts(self) -> list:
@@ -150,9 +151,11 @@ class VaultLoad:
 
     # -- table plumbing --------------------------------------------------------------------
     def t(self, name: str) -> str:
+        """Qualified name of a vault table."""
         return f"{self.db}.{name}"
 
     def table(self, name: str) -> DataFrame:
+        """A vault table as a DataFrame."""
         return self.spark.table(self.t(name))
 
     def _create_empty(self, name: str, schema, location: str | None = None, bucket_on: list[str] | None = None) -> None:
@@ -207,6 +210,7 @@ class VaultLoad:
         self._append("staged_purchases", new_rows(valid, self.table("staged_purchases"), ["id"]))
 
     def product_batch(self, load_dt) -> DataFrame:
+        """The product dimension rows of one extract; repeated ids are rejected, not loaded."""
         products = self.source("products", PRODUCT_SCHEMA).where(F.col("extracted_at") == F.lit(load_dt))
         dup = duplicate_keys(products, ["id"])
         rejected = dup.select(F.lit(load_dt).cast("timestamp_ntz").alias("load_dt"), "id",
@@ -218,14 +222,17 @@ class VaultLoad:
         )
 
     def stage_products(self, batch: DataFrame) -> None:
+        """Upsert one extract's dimension rows into the staged products."""
         target = self.table("staged_products")
         self._swap("staged_products", merge_upsert(target, batch.select(*target.columns), "hk_id", "product_hash"))
 
     def load_hub_products(self, batch: DataFrame) -> None:
+        """Append product keys not yet in the hub."""
         rows = batch.select("hk_id", "load_dt", F.col("id").alias("product_id"))
         self._append("hub_products", new_rows(rows, self.table("hub_products"), ["hk_id"]))
 
     def load_sat_products(self, batch: DataFrame) -> None:
+        """Upsert one extract's attributes into the product satellite."""
         target = self.table("sat_products")
         rows = batch.withColumnRenamed("id", "product_id").select(*target.columns)
         self._swap("sat_products", merge_upsert(target, rows, "hk_id", "product_hash"))
@@ -235,10 +242,12 @@ class VaultLoad:
         return self.table("staged_purchases").where(F.col("load_dt") == F.lit(load_dt).cast("timestamp_ntz"))
 
     def load_hub_purchases(self, load_dt) -> None:
+        """Append the purchase keys staged by one load."""
         rows = self.staged_in(load_dt).select(hash_key("id").alias("hk_id"), "load_dt", "id")
         self._append("hub_purchases", new_rows(rows, self.table("hub_purchases"), ["hk_id"]))
 
     def load_sat_purchases(self, load_dt) -> None:
+        """Append the purchase facts staged by one load."""
         s = self.staged_in(load_dt)
         day = F.to_date("created")
         rows = s.select(
@@ -279,11 +288,13 @@ class VaultLoad:
         self.load_link(load_dt)
 
     def load_all(self) -> "VaultLoad":
+        """Load every extract, oldest first."""
         for e in self.extracts():
             self.load_extract(e)
         return self
 
     def sizes(self) -> DataFrame:
+        """Row counts of the seven vault tables."""
         frames = [self.table(n).select(F.lit(n).alias("table_name")) for n in TABLES]
         u = frames[0]
         for f in frames[1:]:
@@ -292,6 +303,7 @@ class VaultLoad:
 
     # -- serving ---------------------------------------------------------------------------
     def wide_rows(self) -> DataFrame:
+        """Link rows joined to both satellites, in the wide table's columns."""
         link = self.table("link_purchases_products")
         sp = self.table("sat_products").select(
             F.col("hk_id").alias("product_hk_id"), "parent_category_name", "category_name", "product_name")
@@ -334,6 +346,7 @@ def _loaded(spark, data_dir) -> VaultLoad:
 
 
 def purchases_incremental_stage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged purchase lines after loading every extract in order."""
     v = VaultLoad(spark, data_dir)
     for e in v.extracts():
         v.stage_purchases(e)
@@ -341,6 +354,7 @@ def purchases_incremental_stage(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def product_staging_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The upserted product dimension after merging every extract in order."""
     v = VaultLoad(spark, data_dir)
     for e in v.extracts():
         v.stage_products(v.product_batch(e))
@@ -348,6 +362,7 @@ def product_staging_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_hub_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The product hub: every staged product key with its first-seen extract time."""
     v = VaultLoad(spark, data_dir)
     for e in v.extracts():
         v.load_hub_products(v.product_batch(e))
@@ -355,6 +370,7 @@ def product_hub_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_satellite_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current product attributes per hub key after every extract."""
     v = VaultLoad(spark, data_dir)
     for e in v.extracts():
         v.load_sat_products(v.product_batch(e))
@@ -362,6 +378,7 @@ def product_satellite_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def purchase_hub_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The purchase hub: every staged purchase key with its load time."""
     v = VaultLoad(spark, data_dir)
     for e in v.extracts():
         v.stage_purchases(e)
@@ -370,6 +387,7 @@ def purchase_hub_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def purchase_satellite_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Insert-only purchase facts with calendar year, month and line total."""
     v = VaultLoad(spark, data_dir)
     for e in v.extracts():
         v.stage_purchases(e)
@@ -378,22 +396,27 @@ def purchase_satellite_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def purchase_product_link_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links of staged purchases to products held by the product hub."""
     return _loaded(spark, data_dir).table("link_purchases_products")
 
 
 def vault_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row counts of the seven vault tables after loading every extract."""
     return _loaded(spark, data_dir).sizes()
 
 
 def purchase_wide_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored, sorted pre-joined table serving the marts, after a full load."""
     return _loaded(spark, data_dir).refresh_wide()
 
 
 def mart_category_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchase lines per year, month and category name, most first."""
     return mart_category_monthly_from(_loaded(spark, data_dir).refresh_wide())
 
 
 def mart_product_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units and revenue per year, month and product name, by revenue descending."""
     return mart_product_revenue_from(_loaded(spark, data_dir).refresh_wide())
 
 

@@ -39,11 +39,13 @@ def render_reviews(records: DataFrame) -> DataFrame:
 
 
 def wine_review_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decoded reviews: seven optional typed fields per JSON-object line."""
     records, rejects = decode_reviews(read_table(spark, data_dir, "wine_reviews_raw"))
     return records
 
 
 def wine_review_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw lines that are not single JSON objects."""
     return decode_reviews(read_table(spark, data_dir, "wine_reviews_raw"))[1]
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ravelin.models import text
@@ -34,14 +34,13 @@ def score_stream(spark: SparkSession, json_dir: str, model_path: str, out_path:
 
 
 def scored_rows(spark: SparkSession, out_path: str) -> DataFrame:
+    """Every scored row kept so far."""
     return read_batches(spark, out_path).select("tweet", "prediction", "clean_probability", "scored_at")
 
 
 def running_total(spark: SparkSession, out_path: str) -> DataFrame:
     """Rows scored so far, per batch and cumulative."""
     per = read_batches(spark, out_path).groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows"))
-    from pyspark.sql import Window
-
     return per.withColumn("total_rows", F.sum("rows").over(Window.orderBy("batch_id")))
 
 
