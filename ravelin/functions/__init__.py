@@ -7,6 +7,7 @@ from ravelin.functions.columns import (
     hash_diff,
     hash_key,
     label_prefix,
+    ntz_literal,
     register_label_prefix,
     split_part,
     strip_whitespace,
@@ -19,6 +20,7 @@ __all__ = [
     "hash_diff",
     "hash_key",
     "label_prefix",
+    "ntz_literal",
     "register_label_prefix",
     "split_part",
     "strip_whitespace",

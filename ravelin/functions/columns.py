@@ -11,6 +11,12 @@ from pyspark.sql import functions as F
 NULL_MARKER = "\\N"
 
 
+def ntz_literal(t) -> Column:
+    """A timestamp_ntz literal for a naive datetime, independent of the session time zone
+    (a plain lit(datetime) is read as an instant and shifted by the session zone)."""
+    return F.lit(t.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ravelin.functions import ntz_literal
 from ravelin.session import read_table
 
 AS_OF = dt.datetime(2001, 1, 1)
@@ -27,7 +28,7 @@ WEEKS = 4
 
 def ntz(t: dt.datetime) -> Column:
     """A timestamp_ntz literal, independent of the session time zone."""
-    return F.lit(t.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
+    return ntz_literal(t)
 
 
 # -- bronze -------------------------------------------------------------------------------

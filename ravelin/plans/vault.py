@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ravelin.functions import hash_diff, hash_key
+from ravelin.functions import hash_diff, hash_key, ntz_literal
 from ravelin.operators.hierarchy import flatten_two_levels
 from ravelin.operators.relational import first_per_key
 from ravelin.operators.upsert import duplicate_keys, merge_upsert, new_rows
@@ -120,7 +120,7 @@ def product_dimension(products: DataFrame, bridge: DataFrame, categories: DataFr
     dim = products.join(best.select(F.col("product_id").alias("id"), "category_id"), "id").join(flat, "category_id")
     attrs = ["product_name", "category_id", "category_name", "parent_category_id", "parent_category_name"]
     out = dim.select(
-        F.lit(load_dt).cast("timestamp_ntz").alias("load_dt"), "id", hash_key("id").alias("hk_id"),
+        ntz_literal(load_dt).alias("load_dt"), "id", hash_key("id").alias("hk_id"),
         F.col("name").alias("product_name"), "category_id", "category_name", "parent_category_id", "parent_category_name",
     )
     return out.withColumn("product_hash", hash_diff(*attrs))
@@ -199,21 +199,21 @@ class VaultLoad:
     def stage_purchases(self, load_dt) -> None:
         """Lines of one extract with their order's time; orphans dropped, NULL prices rejected,
         ids already staged skipped."""
-        lines = self.source("purchases", PURCHASE_SCHEMA).where(F.col("extracted_at") == F.lit(load_dt))
+        lines = self.source("purchases", PURCHASE_SCHEMA).where(F.col("extracted_at") == ntz_literal(load_dt))
         bad = lines.where(F.col("price").isNull()).select(
-            F.lit(load_dt).cast("timestamp_ntz").alias("load_dt"), "id", F.lit("price is NULL").alias("reason"))
+            ntz_literal(load_dt).alias("load_dt"), "id", F.lit("price is NULL").alias("reason"))
         self._append("purchase_rejects", new_rows(bad, self.table("purchase_rejects"), ["load_dt", "id"]))
         orders = self.source("shop_orders", ORDER_SCHEMA).groupBy(F.col("id").alias("order_id")).agg(
             F.min("created").alias("created"))
         valid = lines.where(F.col("price").isNotNull()).join(orders, "order_id").select(
-            F.lit(load_dt).cast("timestamp_ntz").alias("load_dt"), "created", "id", "order_id", "product_id", "price", "amount")
+            ntz_literal(load_dt).alias("load_dt"), "created", "id", "order_id", "product_id", "price", "amount")
         self._append("staged_purchases", new_rows(valid, self.table("staged_purchases"), ["id"]))
 
     def product_batch(self, load_dt) -> DataFrame:
         """The product dimension rows of one extract; repeated ids are rejected, not loaded."""
-        products = self.source("products", PRODUCT_SCHEMA).where(F.col("extracted_at") == F.lit(load_dt))
+        products = self.source("products", PRODUCT_SCHEMA).where(F.col("extracted_at") == ntz_literal(load_dt))
         dup = duplicate_keys(products, ["id"])
-        rejected = dup.select(F.lit(load_dt).cast("timestamp_ntz").alias("load_dt"), "id",
+        rejected = dup.select(ntz_literal(load_dt).alias("load_dt"), "id",
                               F.lit("repeated id in extract").alias("reason"))
         self._append("product_rejects", new_rows(rejected, self.table("product_rejects"), ["load_dt", "id"]))
         products = products.join(dup, "id", "left_anti")
@@ -239,7 +239,7 @@ class VaultLoad:
 
     def staged_in(self, load_dt) -> DataFrame:
         """Purchases staged by one extract's load."""
-        return self.table("staged_purchases").where(F.col("load_dt") == F.lit(load_dt).cast("timestamp_ntz"))
+        return self.table("staged_purchases").where(F.col("load_dt") == ntz_literal(load_dt))
 
     def load_hub_purchases(self, load_dt) -> None:
         """Append the purchase keys staged by one load."""
@@ -267,7 +267,7 @@ class VaultLoad:
         hub = self.table("hub_products")
         new_purchases = pairs_of(self.staged_in(load_dt)).join(
             hub.select(F.col("hk_id").alias("product_hk_id")), "product_hk_id", "left_semi")
-        new_products = hub.where(F.col("load_dt") == F.lit(load_dt).cast("timestamp_ntz")).select(
+        new_products = hub.where(F.col("load_dt") == ntz_literal(load_dt)).select(
             F.col("hk_id").alias("product_hk_id"))
         old_purchases = pairs_of(self.table("staged_purchases")).join(
             broadcast_if_small(new_products, 5_000_000), "product_hk_id", "left_semi")
