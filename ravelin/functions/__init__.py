@@ -7,6 +7,7 @@ from ravelin.functions.columns import (
     hash_diff,
     hash_key,
     label_prefix,
+    nested_employee,
     ntz_literal,
     register_label_prefix,
     split_part,
@@ -20,6 +21,7 @@ __all__ = [
     "hash_diff",
     "hash_key",
     "label_prefix",
+    "nested_employee",
     "ntz_literal",
     "register_label_prefix",
     "split_part",

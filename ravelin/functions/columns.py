@@ -76,3 +76,17 @@ def class_probability(vec, index: int = 1) -> Column:
     from pyspark.ml.functions import vector_to_array
 
     return F.get(vector_to_array(_col(vec)), index)
+
+
+def nested_employee(name, work_places, gender, age, skills: dict, departments: dict) -> Column:
+    """Build one nested employee struct from flat columns: an array, a struct, a map of ints and
+    a map of arrays. `skills` maps a key to an int column; `departments` a key to array columns."""
+    skill_map = F.create_map(*[x for k, v in skills.items() for x in (F.lit(k), _col(v))])
+    dept_map = F.create_map(*[x for k, v in departments.items() for x in (F.lit(k), _col(v))])
+    return F.struct(
+        _col(name).alias("name"),
+        F.array(*[_col(w) for w in work_places]).alias("work_place"),
+        F.struct(_col(gender).alias("gender"), _col(age).alias("age")).alias("gender_age"),
+        skill_map.alias("skills_score"),
+        dept_map.alias("depart_title"),
+    )

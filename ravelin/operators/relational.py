@@ -58,3 +58,12 @@ def running_total_by_period(df: DataFrame, period: Sequence[str], measure: str,
     w = Window.orderBy(*period).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     acc = per.select(*period, F.sum("_p").over(w).alias(out))
     return df.join(broadcast_if_small(acc), list(period), "left")
+
+
+def join_on_expressions(left: DataFrame, right: DataFrame, left_key: Column, right_key: Column,
+                        how: str = "inner") -> DataFrame:
+    """Equi-join on keys computed from each side (CASE/IF expressions). The keys are added as
+    columns first, so the join stays a hash-partitioned equi-join."""
+    lk = left.withColumn("_jk", left_key)
+    rk = right.withColumn("_jk", right_key)
+    return lk.join(rk, "_jk", how).drop("_jk")
