@@ -55,7 +55,23 @@ def test_many_batches_and_restart(spark, sf_dir, tmp_path):
     log = spark.read.parquet(feed.path("pair_changelog"))
     assert log.select("batch_id").distinct().count() > 1
     assert log.where(F.col("count").isNull()).count() > 0
-    feed.run_pairs()
-    feed.run_routing()
+    feed.run_national()
+    feed.run_serving()
+    feed.run_channels()
+    feed.run_validation()
+    feed.run_replica()
+    first = {name: normalized(df.collect()) for name, df in [
+        ("national", feed.national_rows()), ("serving", feed.serving()), ("channels", feed.channel_counts()),
+        ("quarantine", feed.quarantine()), ("valid", feed.valid()), ("replica", feed.replica())]}
+    assert len(first["valid"]) + len(first["quarantine"]) == edits.count()
+    assert len(first["replica"]) == edits.count()
+    assert spark.read.parquet(feed.path("channel_changelog")).select("batch_id").distinct().count() > 1
+    for run in [feed.run_pairs, feed.run_routing, feed.run_national, feed.run_serving, feed.run_channels,
+                feed.run_validation, feed.run_replica]:
+        run()
     assert normalized(feed.pair_counts().collect()) == first_pairs
     assert normalized(feed.routed().collect()) == first_routed
+    again = {name: normalized(df.collect()) for name, df in [
+        ("national", feed.national_rows()), ("serving", feed.serving()), ("channels", feed.channel_counts()),
+        ("quarantine", feed.quarantine()), ("valid", feed.valid()), ("replica", feed.replica())]}
+    assert again == first
