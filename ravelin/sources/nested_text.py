@@ -35,16 +35,22 @@ def parse_struct(raw: Column, names: list[str], types: list[str]) -> Column:
 
 
 def parse_map(raw: Column, value_fn) -> Column:
-    """Map from 'key:value' items; on a repeated key the last item wins."""
+    """Map from 'key:value' items; on a repeated key the last item wins. Items are sorted by
+    (key, position) and the last of each key is kept, O(n log n) in the items of a line."""
     entries = F.transform(
         _items(raw),
-        lambda x: F.struct(
-            F.get(F.split(x, KEY_SEP, 2), 0).alias("key"), value_fn(F.get(F.split(x, KEY_SEP, 2), 1)).alias("value")
+        lambda x, i: F.struct(
+            F.get(F.split(x, KEY_SEP, 2), 0).alias("key"),
+            i.alias("pos"),
+            value_fn(F.get(F.split(x, KEY_SEP, 2), 1)).alias("value"),
         ),
     )
-    keys = F.transform(entries, lambda e: e["key"])
-    last = F.filter(entries, lambda e, i: ~F.array_contains(F.slice(keys, i + 2, F.size(keys)), e["key"]))
-    return F.when(raw.isNotNull(), F.map_from_entries(last))
+    ordered = F.array_sort(entries)
+    last = F.filter(
+        ordered, lambda e, i: (i == F.size(ordered) - 1) | (F.get(ordered, i + 1)["key"] != e["key"])
+    )
+    pairs = F.transform(last, lambda e: F.struct(e["key"].alias("key"), e["value"].alias("value")))
+    return F.when(raw.isNotNull(), F.map_from_entries(pairs))
 
 
 def int_value(v: Column) -> Column:
