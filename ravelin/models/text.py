@@ -52,11 +52,11 @@ def feature_stages(text_col: str = "tweet") -> list:
 
 
 def term_frequency(df: DataFrame, key: str = "id", text_col: str = "tweet") -> DataFrame:
-    """One row per (key, bucket) with tf > 0: token counts in the hashed buckets."""
+    """One row per (key, bucket) with tf > 0: token counts in the hashed buckets. The explode and
+    filter stay in generated code (a lambda filter over the array would run interpreted)."""
     pipe = PipelineModel(stages=feature_stages(text_col))
-    cells = F.transform(vector_to_array("features"), lambda v, i: F.struct(i.alias("bucket"), v.alias("tf")))
-    nonzero = F.filter(cells, lambda c: c["tf"] > 0)
-    return pipe.transform(df).select(key, F.explode(nonzero).alias("c")).select(key, "c.bucket", "c.tf")
+    feats = pipe.transform(df).select(key, F.posexplode(vector_to_array("features")).alias("bucket", "tf"))
+    return feats.where(F.col("tf") > 0)
 
 
 def forest(seed: int = 42, trees: int = 10) -> RandomForestClassifier:

@@ -159,15 +159,17 @@ class VaultLoad:
         return self.spark.table(self.t(name))
 
     def _create_empty(self, name: str, schema, location: str | None = None, bucket_on: list[str] | None = None) -> None:
-        if self.spark.catalog.tableExists(self.t(name)):
-            return
-        empty = self.spark.createDataFrame([], schema)
-        w = empty.write.format("parquet")
-        if location:
-            w = w.option("path", location)
+        """Create an empty table with DDL (no job runs)."""
+        if isinstance(schema, str):
+            schema = self.spark.createDataFrame([], schema).schema
+        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+        ddl = f"CREATE TABLE IF NOT EXISTS {self.t(name)} ({cols}) USING parquet"
         if bucket_on:
-            w = w.bucketBy(self.buckets, *bucket_on).sortBy(*bucket_on)
-        w.saveAsTable(self.t(name))
+            keys = ", ".join(bucket_on)
+            ddl += f" CLUSTERED BY ({keys}) SORTED BY ({keys}) INTO {self.buckets} BUCKETS"
+        if location:
+            ddl += f" LOCATION '{location}'"
+        self.spark.sql(ddl)
 
     def _create(self) -> None:
         self._create_empty("staged_purchases", STAGED_PURCHASES, bucket_on=["id"])
