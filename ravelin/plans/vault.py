@@ -133,6 +133,7 @@ class VaultLoad:
         self.spark = spark
         self.data_dir = data_dir
         self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self.bucket_keys: dict[str, list[str]] = {}
         self.db = database or run_database(spark, "vault")
         self.root = run_dir(spark, "vault-versions")
         self._create()
@@ -165,6 +166,7 @@ class VaultLoad:
         cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
         ddl = f"CREATE TABLE IF NOT EXISTS {self.t(name)} ({cols}) USING parquet"
         if bucket_on:
+            self.bucket_keys[name] = list(bucket_on)
             keys = ", ".join(bucket_on)
             ddl += f" CLUSTERED BY ({keys}) SORTED BY ({keys}) INTO {self.buckets} BUCKETS"
         if location:
@@ -188,7 +190,13 @@ class VaultLoad:
         return f"{self.root}/{name}/v-{uuid.uuid4().hex[:12]}"
 
     def _append(self, name: str, rows: DataFrame) -> None:
-        rows.select(*self.table(name).columns).write.insertInto(self.t(name))
+        """Append rows; for a bucketed table the batch is first hash-partitioned on the bucket
+        key into the bucket count, so each task writes exactly one bucket file."""
+        out = rows.select(*self.table(name).columns)
+        keys = self.bucket_keys.get(name)
+        if keys:
+            out = out.repartition(self.buckets, *keys)
+        out.write.insertInto(self.t(name))
 
     def _swap(self, name: str, merged: DataFrame) -> None:
         """Write the complete new version to a fresh folder, then point the table at it."""
