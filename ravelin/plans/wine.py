@@ -38,6 +38,20 @@ def render_reviews(records: DataFrame) -> DataFrame:
     return records.select(F.concat(F.lit("WinePosition("), body, F.lit(")")).alias("line"))
 
 
+def load_review_files(spark: SparkSession, text_path: str, reject_path: str) -> DataFrame:
+    """Read JSON-lines text files line by line, write the malformed lines with their raw text to
+    `reject_path`, and return the decoded records."""
+    records, rejects = decode_reviews(read_lines(spark, text_path))
+    write_lines(rejects, "line", reject_path)
+    return records
+
+
+def render_review_file(spark: SparkSession, records: DataFrame, out_path: str) -> DataFrame:
+    """Write the rendered lines as a text file and return them read back."""
+    write_lines(render_reviews(records), "line", out_path)
+    return read_lines(spark, out_path)
+
+
 def wine_review_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decoded reviews: seven optional typed fields per JSON-object line."""
     records, rejects = decode_reviews(read_table(spark, data_dir, "wine_reviews_raw"))
@@ -51,9 +65,7 @@ def wine_review_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wine_review_render(spark: SparkSession, data_dir: str) -> DataFrame:
     """Render the decoded reviews, write them as a text file and return the lines read back."""
-    path = run_dir(spark, "wine-render")
-    write_lines(render_reviews(wine_review_records(spark, data_dir)), "line", path)
-    return read_lines(spark, path)
+    return render_review_file(spark, wine_review_records(spark, data_dir), run_dir(spark, "wine-render"))
 
 
 _DECODE = r"""

@@ -34,3 +34,14 @@ def test_decode_edge_cases(spark):
     text = [r["line"] for r in wine.render_reviews(recs).collect()]
     assert text[0] == "WinePosition(1,85,38.5,Rosé,None,None,None)"
     assert text[1] == "WinePosition(2,None,1250.5,None,None,None,None)"
+
+
+def test_text_files_with_reject_output(spark, odd_dir, tmp_path):
+    from ravelin.session import read_table
+    from ravelin.sources.nested_text import read_lines, write_lines
+
+    write_lines(read_table(spark, odd_dir, "wine_reviews_raw"), "line", str(tmp_path / "in"))
+    records = wine.load_review_files(spark, str(tmp_path / "in"), str(tmp_path / "rejects"))
+    assert_same_rows(records, wine.WINE_REVIEW_RECORDS_SQL, odd_dir)
+    rejects = read_lines(spark, str(tmp_path / "rejects"))
+    assert rejects.count() + records.count() == read_table(spark, odd_dir, "wine_reviews_raw").count()
