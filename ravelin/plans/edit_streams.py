@@ -5,13 +5,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ravelin.session import run_dir
+from ravelin.session import run_database, run_dir
 from ravelin.streaming.edits import EditFeed
 
 
 def feed(spark: SparkSession, data_dir: str) -> EditFeed:
     """A fresh deployment folder of the edit-feed chain over the `wiki_edits` files of `data_dir`."""
-    return EditFeed(spark, data_dir, run_dir(spark, "edit-feed"))
+    return EditFeed(spark, data_dir, run_dir(spark, "edit-feed"), database=run_database(spark, "edit_feed"))
 
 
 def edit_bot_routing(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
-def drain(writer: DataStreamWriter, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Start a query on its checkpoint, process everything available, and wait for it."""
+def drain(writer: DataStreamWriter, checkpoint: str, available_now: bool = True,
+          table: str | None = None) -> StreamingQuery:
+    """Start a query on its checkpoint (into catalog `table` when given), process everything
+    available, and wait for it."""
     w = writer.option("checkpointLocation", checkpoint)
     if available_now:
         w = w.trigger(availableNow=True)
-    q = w.start()
+    q = w.toTable(table) if table else w.start()
     q.awaitTermination()
     if q.exception() is not None:
         raise RuntimeError(str(q.exception()))

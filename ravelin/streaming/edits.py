@@ -74,11 +74,12 @@ def serving_rows(df: DataFrame) -> DataFrame:
     )
 
 
-def append_to(df: DataFrame, path: str, checkpoint: str, partition_by=None, available_now=True):
+def append_to(df: DataFrame, path: str, checkpoint: str, partition_by=None, available_now=True, table=None):
+    """Continuous append of `df` to Parquet files at `path` (registered as `table` if given)."""
     w = df.writeStream.format("parquet").option("path", path).outputMode("append")
     if partition_by:
         w = w.partitionBy(*partition_by)
-    return drain(w, checkpoint, available_now)
+    return drain(w, checkpoint, available_now, table)
 
 
 # -- windowed and running counts -------------------------------------------------------------
@@ -189,8 +190,10 @@ def run_foreach(stream: DataFrame, writer, checkpoint: str, available_now=True):
 class EditFeed:
     """Output folders and checkpoints of one deployment of the chain under `root`."""
 
-    def __init__(self, spark: SparkSession, source_dir: str, root: str, glob: str = "wiki_edits.parquet"):
+    def __init__(self, spark: SparkSession, source_dir: str, root: str, glob: str = "wiki_edits.parquet",
+                 database: str | None = None):
         self.spark, self.source_dir, self.root, self.glob = spark, source_dir, root, glob
+        self.database = database
 
     def path(self, name: str) -> str:
         return f"{self.root}/out/{name}"
@@ -217,7 +220,12 @@ class EditFeed:
 
     def run_serving(self):
         rows = serving_rows(file_stream(self.spark, self.path("bot"), EDIT_SCHEMA))
-        append_to(rows, self.path("serving_bot"), self.ckpt("serving_bot"), partition_by=["day"])
+        append_to(rows, self.path("serving_bot"), self.ckpt("serving_bot"), partition_by=["day"],
+                  table=self.serving_table())
+
+    def serving_table(self) -> str | None:
+        """Catalog name of the serving table, when the feed has a database."""
+        return f"{self.database}.serving_bot" if self.database else None
 
     def run_validation(self):
         run_foreach(self.source(), validation_writer(self.path("valid"), self.path("quarantine")), self.ckpt("validation"))
@@ -248,6 +256,10 @@ class EditFeed:
         return channel_counts_result(self.spark, self.path("channel_changelog"))
 
     def serving(self) -> DataFrame:
+        table = self.serving_table()
+        if table:
+            self.spark.catalog.refreshTable(table)
+            return self.spark.table(table).select(*SERVING_COLUMNS)
         return self.spark.read.parquet(self.path("serving_bot")).select(*SERVING_COLUMNS)
 
     def quarantine(self) -> DataFrame:
