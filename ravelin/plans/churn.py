@@ -8,6 +8,7 @@ the horizon after it, so the two never overlap.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Mapping
 
 from pyspark.ml import Pipeline
@@ -33,49 +34,57 @@ def ntz(t: dt.datetime) -> Column:
 
 # -- bronze -------------------------------------------------------------------------------
 
-def batch_id(t: dt.datetime) -> str:
-    """Name of the bronze partition holding the rows loaded after `t`."""
-    return t.strftime("%Y%m%d%H%M%S")
+STATE_SCHEMA = T.StructType([
+    T.StructField("load_batch", T.StringType()),
+    T.StructField("attempt", T.StringType()),
+    T.StructField("high_water", T.TimestampNTZType()),
+])
 
 
-def high_water_mark(spark: SparkSession, state_path: str):
-    """Latest recorded high-water mark, or None before the first successful load."""
+def batch_id(t: dt.datetime | None) -> str:
+    """Name of the bronze batch holding the rows loaded after `t`."""
+    return t.strftime("%Y%m%d%H%M%S") if t is not None else "initial"
+
+
+def _state(spark: SparkSession, state_path: str):
     try:
-        row = spark.read.parquet(state_path).agg(F.max("high_water")).first()
+        return spark.read.schema(STATE_SCHEMA).parquet(state_path)
     except Exception:
         return None
-    return row[0] if row else None
+
+
+def high_water_mark(spark: SparkSession, state_path: str):
+    """Latest recorded high-water mark, or None before the first successful load."""
+    state = _state(spark, state_path)
+    return None if state is None else state.agg(F.max("high_water")).first()[0]
 
 
 def ingest_since(spark: SparkSession, src: DataFrame, ts_col: str, bronze_path: str, state_path: str,
                  last_loaded: dt.datetime | None = None) -> DataFrame:
     """Append, unchanged, the rows created strictly after `last_loaded` (default: the recorded
-    high-water mark). The batch is written as its own partition with dynamic overwrite, so a
-    retried batch replaces itself instead of duplicating; the new mark is recorded only after
-    the append has committed."""
+    high-water mark). Each run writes a new attempt folder of its batch; the attempt and the new
+    mark are recorded only after the write has committed, and readers see recorded attempts
+    only (one per batch), so a retried or repeated batch never duplicates rows and nothing is
+    overwritten."""
     if last_loaded is None:
         last_loaded = high_water_mark(spark, state_path)
     batch = src.where(F.col(ts_col).isNotNull())
     if last_loaded is not None:
         batch = batch.where(F.col(ts_col) > ntz(last_loaded))
-    bid = batch_id(last_loaded) if last_loaded is not None else "initial"
-    (batch.withColumn("_batch", F.lit(bid)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("_batch").parquet(bronze_path))
-    written = spark.read.parquet(bronze_path).where(F.col("_batch") == bid)
-    mark = written.agg(F.max(ts_col)).first()[0]
-    if mark is not None:
-        state = spark.createDataFrame([(bid, mark)], T.StructType([
-            T.StructField("batch", T.StringType()), T.StructField("high_water", T.TimestampNTZType())]))
-        state.write.mode("append").parquet(state_path)
-    return read_bronze(spark, bronze_path, src.columns)
-
-
-def read_bronze(spark: SparkSession, bronze_path: str, columns: list[str]) -> DataFrame:
-    """The bronze table's source columns, or None before the first load."""
-    try:
-        return spark.read.parquet(bronze_path).select(*columns)
-    except Exception:
-        return None
+    bid = batch_id(last_loaded)
+    attempt = uuid.uuid4().hex[:12]
+    path = f"{bronze_path}/load_batch={bid}/attempt={attempt}"
+    batch.write.mode("errorifexists").parquet(path)
+    mark = spark.read.parquet(path).agg(F.max(ts_col)).first()[0]
+    spark.createDataFrame([(bid, attempt, mark or last_loaded)], STATE_SCHEMA).write.mode("append").parquet(state_path)
+    return read_bronze(spark, bronze_path, state_path, src.columns)
+
+
+def read_bronze(spark: SparkSession, bronze_path: str, state_path: str, columns: list[str]) -> DataFrame:
+    """The bronze rows of recorded attempts, one attempt per batch."""
+    chosen = _state(spark, state_path).groupBy("load_batch").agg(F.min("attempt").alias("attempt"))
+    rows = spark.read.parquet(bronze_path)
+    return rows.join(chosen, ["load_batch", "attempt"], "left_semi").select(*columns)
 
 
 # -- label --------------------------------------------------------------------------------
@@ -177,34 +186,45 @@ def predict_export(spark: SparkSession, gold: DataFrame, key: str, path: str) ->
 # -- nightly run ------------------------------------------------------------------------------
 
 LAYERS = ["bronze", "silver", "label", "gold", "export"]
-LOG_SCHEMA = T.StructType([T.StructField("layer", T.StringType()), T.StructField("row_count", T.LongType())])
+LOG_SCHEMA = T.StructType([
+    T.StructField("layer", T.StringType()),
+    T.StructField("row_count", T.LongType()),
+    T.StructField("path", T.StringType()),
+])
 
 
 def completed_layers(spark: SparkSession, log_path: str) -> dict:
-    """Layers recorded as finished in the run log, with their row counts."""
+    """Layers recorded as finished in the run log: layer -> (row_count, output folder)."""
     try:
         rows = spark.read.schema(LOG_SCHEMA).parquet(log_path).collect()
     except Exception:
         return {}
-    return {r["layer"]: r["row_count"] for r in rows}
+    done = {}
+    for r in sorted(rows, key=lambda r: r["path"]):
+        done.setdefault(r["layer"], (r["row_count"], r["path"]))
+    return done
 
 
 def nightly_run(spark: SparkSession, night_root: str, steps: Mapping, fail_at: str | None = None) -> DataFrame:
-    """Run the layers in dependency order. Each step is a function of the night folder that
-    writes its layer and returns the layer's row count; a run log records each finished layer,
-    so a rerun skips what is done and a failed run resumes at the failed layer (its partial
-    output is overwritten). `fail_at` stops before a layer, for exercising resumption."""
+    """Run the layers in dependency order. A step is called with a fresh output folder and the
+    folders of the layers already finished, writes its layer there and returns its row count;
+    the run log then records the layer. A rerun skips recorded layers; a failed run resumes at
+    the failed layer in a new folder (its partial attempt is never read). `fail_at` stops before
+    a layer, for exercising resumption."""
     log_path = f"{night_root}/_run_log"
     done = completed_layers(spark, log_path)
+    paths = {layer: p for layer, (_, p) in done.items()}
     for layer in LAYERS:
         if layer in done:
             continue
         if layer == fail_at:
             raise RuntimeError(f"stopped before layer {layer}")
-        n = steps[layer](night_root)
-        spark.createDataFrame([(layer, int(n))], LOG_SCHEMA).write.mode("append").parquet(log_path)
-    log = spark.read.schema(LOG_SCHEMA).parquet(log_path)
-    return log.groupBy("layer").agg(F.max("row_count").alias("row_count"))
+        out = f"{night_root}/{layer}/attempt={uuid.uuid4().hex[:12]}"
+        n = steps[layer](out, paths)
+        spark.createDataFrame([(layer, int(n), out)], LOG_SCHEMA).write.mode("append").parquet(log_path)
+        paths[layer] = out
+    done = completed_layers(spark, log_path)
+    return spark.createDataFrame([(k, v[0]) for k, v in done.items()], "layer string, row_count bigint")
 
 
 CHURN_LABEL_SQL = """

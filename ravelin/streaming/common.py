@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -22,17 +25,21 @@ def drain(writer: DataStreamWriter, checkpoint: str, available_now: bool = True,
 
 
 def write_batch(batch: DataFrame, batch_id: int, path: str) -> None:
-    """Write one micro-batch into its own batch_id partition with dynamic overwrite, so a
-    replayed batch replaces its earlier attempt instead of adding duplicates."""
-    (batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
+    """Write one micro-batch into a new attempt folder `batch_id=<n>/attempt=<uuid>`. Nothing is
+    overwritten or deleted: a replayed batch adds another attempt with the same rows, and
+    readers keep one attempt per batch (`read_batches`). A failed write commits no files."""
+    attempt = f"{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
+    batch.write.mode("errorifexists").parquet(f"{path}/batch_id={batch_id}/attempt={attempt}")
 
 
 def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """Rows of a batch-keyed output, one attempt per batch (the earliest committed one)."""
     reader = spark.read
     if schema:
-        reader = reader.schema(schema + ", batch_id bigint")
-    return reader.parquet(path)
+        reader = reader.schema(schema + ", batch_id bigint, attempt string")
+    rows = reader.parquet(path)
+    first = rows.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+    return rows.join(first, ["batch_id", "attempt"], "left_semi").drop("attempt")
 
 
 def final_state(changelog: DataFrame, keys: list[str], values: list[str]) -> DataFrame:

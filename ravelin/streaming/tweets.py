@@ -57,7 +57,7 @@ def run_sliding_counts(spark: SparkSession, scored_path: str, changelog_path: st
     """Counts per predicted class over sliding windows of the scored stream (update mode into a
     batch-keyed changelog)."""
     scored = spark.readStream.schema(
-        "tweet string, prediction int, clean_probability double, scored_at timestamp, batch_id bigint"
+        "tweet string, prediction int, clean_probability double, scored_at timestamp, batch_id bigint, attempt string"
     ).parquet(scored_path)
     w = sliding_counts_stream(scored).writeStream.outputMode("update").foreachBatch(
         lambda b, i: write_batch(b, i, changelog_path))
