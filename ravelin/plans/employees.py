@@ -39,7 +39,10 @@ def render_employee_lines(df: DataFrame) -> DataFrame:
         nt.render_array(F.col("work_place")),
         F.when(F.col("gender_age").isNotNull(), nt.render_struct(F.col("gender_age"), ["gender", "age"])),
         F.when(F.col("skills_score").isNotNull(), skills),
-        F.when(F.col("depart_title").isNotNull(), titles),
+        # A map holding only ('', NULL) would render as an empty field, which reads back as an
+        # empty map; ',' reads back as exactly that entry.
+        F.when(F.col("depart_title").isNotNull(),
+               F.when((F.size("depart_title") > 0) & (titles == ""), F.lit(nt.ITEM_SEP)).otherwise(titles)),
     ]
     return df.select(nt.join_fields(fields).alias("line"))
 

@@ -55,3 +55,29 @@ def test_lookup_and_sets(spark, sf_dir):
 def test_load_overwrites_table(spark, sf_dir):
     t = emp.employee_nested_load(spark, sf_dir)
     assert t.count() == emp.employees(spark, sf_dir).count()
+
+
+def test_round_trip_on_generated_rows(spark):
+    import random
+
+    rnd = random.Random(7)
+    alphabet = "abcXYZ é-_.09 "
+
+    def word(n=6):
+        return "".join(rnd.choice(alphabet) for _ in range(rnd.randint(0, n)))
+
+    rows = []
+    for i in range(400):
+        wp = None if rnd.random() < 0.1 else [word() for _ in range(rnd.randint(0, 4))]
+        ga = None if wp is None or rnd.random() < 0.1 else (word(), rnd.choice([None, rnd.randint(0, 99)]))
+        skills = None if ga is None else {word(4): rnd.choice([None, rnd.randint(-5, 100)]) for _ in range(rnd.randint(0, 4))}
+        depts = None if skills is None else {
+            word(4): rnd.choice([None, [word() for _ in range(rnd.randint(1, 3))]]) for _ in range(rnd.randint(0, 3))}
+        rows.append((word(8), rnd.choice([None, i]), wp, ga, skills, depts))
+    schema = ("name string, employee_id bigint, work_place array<string>, gender_age struct<gender:string,age:int>, "
+              "skills_score map<string,int>, depart_title map<string,array<string>>")
+    df = spark.createDataFrame(rows, schema)
+    # An empty array written as '' reads back as an empty array; ['' ] cannot be told apart.
+    df = df.where("work_place IS NULL OR NOT (size(work_place) = 1 AND work_place[0] = '')")
+    back = emp.parse_employee_lines(emp.render_employee_lines(df))
+    assert normalized(back.collect()) == normalized(df.collect())
