@@ -112,7 +112,9 @@ def incident_profile_report(spark: SparkSession, incidents_csv: str, codes_csv:
     written report read back."""
     incidents = read_csv(spark, incidents_csv, INCIDENT_SCHEMA, null_value)
     codes = read_csv(spark, codes_csv, CODE_SCHEMA, null_value)
-    incident_profile(incidents, codes).coalesce(1).write.mode("errorifexists").parquet(out_path)
+    # repartition(1), not coalesce(1): the single-file write must not pull the upstream stage
+    # into one task.
+    incident_profile(incidents, codes).repartition(1).write.mode("errorifexists").parquet(out_path)
     return spark.read.parquet(out_path)
 
 
