@@ -81,3 +81,10 @@ def test_round_trip_on_generated_rows(spark):
     df = df.where("work_place IS NULL OR NOT (size(work_place) = 1 AND work_place[0] = '')")
     back = emp.parse_employee_lines(emp.render_employee_lines(df))
     assert normalized(back.collect()) == normalized(df.collect())
+
+
+def test_round_trip_on_odd_table(spark, odd_dir):
+    a = emp.employees(spark, odd_dir)
+    b = emp.employee_nested_export(spark, odd_dir)
+    assert normalized(b.collect()) == normalized(a.collect())
+    assert emp.employee_nested_lookup(spark, odd_dir).count() == a.count()
