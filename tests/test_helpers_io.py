@@ -76,3 +76,16 @@ def test_nested_construction_and_split_part(spark):
     parts = spark.createDataFrame([("a.b.c",)], "s string").select(
         split_part("s", ".", 1).alias("x"), split_part("s", ".", 5).alias("y")).first()
     assert (parts["x"], parts["y"]) == ("b", None)
+
+
+def test_external_csv_table(spark, tmp_path):
+    from pyspark.sql import types as T
+
+    from ravelin.session import run_database
+
+    df = spark.createDataFrame([(1, "a"), (2, None)], "id bigint, name string")
+    df.write.option("header", True).csv(str(tmp_path / "ext"))
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("name", T.StringType())])
+    db = run_database(spark, "ext")
+    t = tables.external_csv_table(spark, f"{db}.people", str(tmp_path / "ext"), schema)
+    assert sorted(tuple(r) for r in t.collect()) == [(1, "a"), (2, None)]
