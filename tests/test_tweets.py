@@ -92,3 +92,12 @@ def test_reloaded_model_scores_the_same(spark, sf_dir):
     a = sorted((r["id"], r["prediction"], r["probability_1"]) for r in text.score(model, posts).collect())
     b = sorted((r["id"], r["prediction"], r["probability_1"]) for r in text.score(reloaded, posts).collect())
     assert a == b
+
+
+def test_class_probabilities_sum_to_one(spark, sf_dir):
+    from pyspark.ml.functions import vector_to_array
+
+    posts, model, _, _ = tweets.fit_save_reload(spark, sf_dir)
+    probs = model.transform(posts).select(vector_to_array("probability").alias("p"))
+    bad = probs.where(F.abs(F.aggregate("p", F.lit(0.0), lambda a, x: a + x) - 1.0) > 1e-9)
+    assert probs.count() == posts.count() and bad.count() == 0
