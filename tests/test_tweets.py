@@ -101,3 +101,14 @@ def test_class_probabilities_sum_to_one(spark, sf_dir):
     probs = model.transform(posts).select(vector_to_array("probability").alias("p"))
     bad = probs.where(F.abs(F.aggregate("p", F.lit(0.0), lambda a, x: a + x) - 1.0) > 1e-9)
     assert probs.count() == posts.count() and bad.count() == 0
+
+
+def test_logistic_beats_majority_on_held_out_posts(spark, sf_dir):
+    posts = tweets.labelled(spark, sf_dir).dropDuplicates(["id"])
+    held = F.pmod(F.xxhash64("id"), F.lit(5)) == 0
+    train, test = posts.where(~held), posts.where(held)
+    model = text.fit(train, text.logistic())
+    scored = text.score(model, text.with_label(test))
+    acc = _accuracy(scored)
+    majority = text.with_label(test).groupBy("label").count().agg(F.max("count")).first()[0] / test.count()
+    assert acc > majority, (acc, majority)
