@@ -186,18 +186,21 @@ def incident_monthly_running_total(spark: SparkSession, data_dir: str) -> DataFr
 
 def incident_district_month_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dense grid: every normalized district times every month from the first to the last,
-    with the offence count (0 when none). Months come from a scalar subquery, so the grid is
-    generated per district with explode() rather than a cartesian join."""
+    with the offence count (0 when none).
+
+    Incidents are scanned once into per-(normalized district, month) counts, which are small and
+    persisted; the month range (scalar subqueries) and the district list come from them, and the
+    grid is generated per district with explode() rather than a cartesian join."""
     inc = read_table(spark, data_dir, "incidents")
     norm = inc.select(F.upper(F.trim("district")).alias("district"), "year", "month")
+    counts = norm.groupBy("district", "year", "month").agg(F.count(F.lit(1)).alias("rows")).persist()
     idx = F.col("year") * 12 + F.col("month") - 1
-    lo = inc.select(F.min(idx)).scalar()
-    hi = inc.select(F.max(idx)).scalar()
-    districts = norm.where(F.col("district").isNotNull() & (F.col("district") != "")).select("district").distinct()
+    lo = counts.select(F.min(idx)).scalar()
+    hi = counts.select(F.max(idx)).scalar()
+    districts = counts.where(F.col("district").isNotNull() & (F.col("district") != "")).select("district").distinct()
     grid = districts.select("district", F.explode(F.sequence(lo, hi)).alias("m")).select(
         "district", F.floor(F.col("m") / 12).cast("int").alias("year"), (F.pmod("m", F.lit(12)) + 1).cast("int").alias("month")
     )
-    counts = norm.groupBy("district", "year", "month").agg(F.count(F.lit(1)).alias("rows"))
     out = grid.join(counts, ["district", "year", "month"], "left")
     return out.select("district", "year", "month", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"))
 
