@@ -173,7 +173,9 @@ def incident_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def incident_monthly_running_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per (district, month): rows, running rows within the district, running rows overall."""
     inc = read_table(spark, data_dir, "incidents")
-    monthly = inc.groupBy("district", "year", "month").agg(F.count(F.lit(1)).alias("rows"))
+    # The per-(district, month) counts are small and feed two branches; persisting them keeps
+    # the fact table to one scan.
+    monthly = inc.groupBy("district", "year", "month").agg(F.count(F.lit(1)).alias("rows")).persist()
     w = Window.partitionBy("district").orderBy("year", "month").rowsBetween(Window.unboundedPreceding, 0)
     per_district = monthly.withColumn("district_running", F.sum("rows").over(w))
     out = running_total_by_period(per_district, ["year", "month"], "rows", "all_running")
