@@ -46,3 +46,16 @@ def test_merge_upsert_rules(spark):
     src = spark.createDataFrame([(2, "b", "t2"), (3, "x", "t2"), (4, "d", "t2")], "k int, h string, ts string")
     got = sorted(tuple(r) for r in merge_upsert(target, src, "k", "h").collect())
     assert got == [(1, "a", "t1"), (2, "b", "t1"), (3, "x", "t2"), (4, "d", "t2")]
+
+
+def test_resume_with_a_new_loader_after_a_partial_extract(spark, sf_dir):
+    clean = vault.VaultLoad(spark, sf_dir).load_all()
+    partial = vault.VaultLoad(spark, sf_dir)
+    e = partial.extracts()[0]
+    partial.stage_purchases(e)
+    batch = partial.product_batch(e)
+    partial.stage_products(batch)
+    partial.load_hub_products(batch)
+    resumed = vault.VaultLoad(spark, sf_dir, database=partial.db).load_all()
+    for name in vault.TABLES:
+        assert normalized(resumed.table(name).collect()) == normalized(clean.table(name).collect()), name
