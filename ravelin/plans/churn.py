@@ -11,16 +11,18 @@ import datetime as dt
 import uuid
 from collections.abc import Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ravelin.functions import ntz_literal
 from ravelin.session import read_table
+from ravelin.streaming.common import new_attempt
 
 AS_OF = dt.datetime(2001, 1, 1)
 HORIZON_DAYS = 182
@@ -36,23 +38,25 @@ def ntz(t: dt.datetime) -> Column:
 
 STATE_SCHEMA = T.StructType([
     T.StructField("load_batch", T.StringType()),
-    T.StructField("attempt", T.StringType()),
+    T.StructField("loaded_after", T.TimestampNTZType()),
     T.StructField("high_water", T.TimestampNTZType()),
 ])
 
 
-def batch_id(t: dt.datetime | None) -> str:
-    """Name of the bronze batch holding the rows loaded after `t`."""
-    return t.strftime("%Y%m%d%H%M%S") if t is not None else "initial"
-
-
-def _state(spark: SparkSession, state_path: str):
+def read_if_present(spark: SparkSession, schema: T.StructType, path: str) -> DataFrame | None:
+    """The table at `path`, or None if nothing was written there yet; other read errors are raised."""
     try:
-        return spark.read.schema(STATE_SCHEMA).parquet(state_path)
-    except Exception:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
+def _state(spark: SparkSession, state_path: str) -> DataFrame | None:
+    return read_if_present(spark, STATE_SCHEMA, state_path)
+
+
 def high_water_mark(spark: SparkSession, state_path: str):
     """Latest recorded high-water mark, or None before the first successful load."""
     state = _state(spark, state_path)
@@ -62,29 +66,30 @@ def high_water_mark(spark: SparkSession, state_path: str):
 def ingest_since(spark: SparkSession, src: DataFrame, ts_col: str, bronze_path: str, state_path: str,
                  last_loaded: dt.datetime | None = None) -> DataFrame:
     """Append, unchanged, the rows created strictly after `last_loaded` (default: the recorded
-    high-water mark). Each run writes a new attempt folder of its batch; the attempt and the new
-    mark are recorded only after the write has committed, and readers see recorded attempts
-    only (one per batch), so a retried or repeated batch never duplicates rows and nothing is
-    overwritten."""
+    high-water mark). Each run writes a batch folder of its own; the batch, where it started and the
+    new mark are recorded only after the write has committed, and nothing is overwritten. A run that
+    starts again from an earlier time takes the place of what was loaded from there on (`read_bronze`)."""
     if last_loaded is None:
         last_loaded = high_water_mark(spark, state_path)
     batch = src.where(F.col(ts_col).isNotNull())
     if last_loaded is not None:
         batch = batch.where(F.col(ts_col) > ntz(last_loaded))
-    bid = batch_id(last_loaded)
-    attempt = uuid.uuid4().hex[:12]
-    path = f"{bronze_path}/load_batch={bid}/attempt={attempt}"
+    bid = new_attempt()
+    path = f"{bronze_path}/load_batch={bid}"
     batch.write.mode("errorifexists").parquet(path)
     mark = spark.read.parquet(path).agg(F.max(ts_col)).first()[0]
-    spark.createDataFrame([(bid, attempt, mark or last_loaded)], STATE_SCHEMA).write.mode("append").parquet(state_path)
-    return read_bronze(spark, bronze_path, state_path, src.columns)
+    spark.createDataFrame([(bid, last_loaded, mark or last_loaded)], STATE_SCHEMA).write.mode("append").parquet(state_path)
+    return read_bronze(spark, bronze_path, state_path, src.columns, ts_col)
 
 
-def read_bronze(spark: SparkSession, bronze_path: str, state_path: str, columns: list[str]) -> DataFrame:
-    """The bronze rows of recorded attempts, one attempt per batch."""
-    chosen = _state(spark, state_path).groupBy("load_batch").agg(F.min("attempt").alias("attempt"))
-    rows = spark.read.parquet(bronze_path)
-    return rows.join(chosen, ["load_batch", "attempt"], "left_semi").select(*columns)
+def read_bronze(spark: SparkSession, bronze_path: str, state_path: str, columns: list[str], ts_col: str) -> DataFrame:
+    """The bronze rows of recorded batches, each once. A batch holds all rows created after its start, so
+    of earlier batches only the rows up to that start count. The state has one row per run."""
+    start = F.coalesce("loaded_after", ntz(dt.datetime(1000, 1, 1)))
+    later = Window.orderBy(F.desc("load_batch")).rowsBetween(Window.unboundedPreceding, -1)
+    batches = _state(spark, state_path).select("load_batch", F.min(start).over(later).alias("_restart"))
+    rows = spark.read.parquet(bronze_path).withColumn("load_batch", F.col("load_batch").cast("string")).join(batches, "load_batch")
+    return rows.where(F.col("_restart").isNull() | (F.col(ts_col) <= F.col("_restart"))).select(*columns)
 
 
 # -- label --------------------------------------------------------------------------------
@@ -195,12 +200,9 @@ LOG_SCHEMA = T.StructType([
 
 def completed_layers(spark: SparkSession, log_path: str) -> dict:
     """Layers recorded as finished in the run log: layer -> (row_count, output folder)."""
-    try:
-        rows = spark.read.schema(LOG_SCHEMA).parquet(log_path).collect()
-    except Exception:
-        return {}
+    log = read_if_present(spark, LOG_SCHEMA, log_path)
     done = {}
-    for r in sorted(rows, key=lambda r: r["path"]):
+    for r in sorted(log.collect() if log is not None else [], key=lambda r: r["path"]):
         done.setdefault(r["layer"], (r["row_count"], r["path"]))
     return done
 

@@ -24,22 +24,33 @@ def drain(writer: DataStreamWriter, checkpoint: str, available_now: bool = True,
     return q
 
 
+def table_glob(folder: str, name: str) -> str:
+    """A pattern for the files or folders `name` in `folder`. A stream takes a plain path for a folder
+    and a pattern for either."""
+    return f"{folder.rstrip('/')}/{{{name}}}"
+
+
+def new_attempt() -> str:
+    """A unique name that sorts by the time it was made."""
+    return f"{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
+
+
 def write_batch(batch: DataFrame, batch_id: int, path: str) -> None:
     """Write one micro-batch into a new attempt folder `batch_id=<n>/attempt=<uuid>`. Nothing is
     overwritten or deleted: a replayed batch adds another attempt with the same rows, and
     readers keep one attempt per batch (`read_batches`). A failed write commits no files."""
-    attempt = f"{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
-    batch.write.mode("errorifexists").parquet(f"{path}/batch_id={batch_id}/attempt={attempt}")
+    batch.write.mode("errorifexists").parquet(f"{path}/batch_id={batch_id}/attempt={new_attempt()}")
 
 
 def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """Rows of a batch-keyed output, one attempt per batch (the earliest committed one)."""
+    """Rows of a batch-keyed output, one attempt per batch (the latest: a batch is only tried again if an
+    attempt before may be incomplete)."""
     reader = spark.read
     if schema:
         reader = reader.schema(schema + ", batch_id bigint, attempt string")
     rows = reader.parquet(path)
-    first = rows.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
-    return rows.join(first, ["batch_id", "attempt"], "left_semi").drop("attempt")
+    last = rows.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
+    return rows.join(last, ["batch_id", "attempt"], "left_semi").drop("attempt")
 
 
 def final_state(changelog: DataFrame, keys: list[str], values: list[str]) -> DataFrame:

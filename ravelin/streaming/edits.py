@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ravelin.functions import epoch_ms_to_date
-from ravelin.streaming.common import drain, final_state, read_batches, write_batch
+from ravelin.streaming.common import drain, final_state, read_batches, table_glob, write_batch
 
 EDIT_SCHEMA = T.StructType([
     T.StructField("createdat", T.LongType()),
@@ -43,10 +43,12 @@ SERVING_COLUMNS = ["created_at", "day", "wikipage", "channel", "username", "byte
                    "isunpatrolled"]
 
 
-def edit_stream(spark: SparkSession, source_dir: str, glob: str = "*.parquet", max_files: int = 1) -> DataFrame:
-    """Parquet files of edit records in `source_dir`, read as a stream one file per trigger."""
-    return (spark.readStream.schema(EDIT_SCHEMA).option("pathGlobFilter", glob)
-            .option("maxFilesPerTrigger", max_files).parquet(source_dir))
+def edit_stream(spark: SparkSession, source_dir: str, glob: str = "*.parquet", max_files: int = 1000) -> DataFrame:
+    """Edit records as a stream, at most `max_files` files per trigger. `glob` names files in
+    `source_dir` or folders of part files; if nothing matches, that is an error."""
+    path = table_glob(source_dir, glob)
+    spark.read.schema(EDIT_SCHEMA).parquet(path)  # a stream would wait for files instead
+    return spark.readStream.schema(EDIT_SCHEMA).option("maxFilesPerTrigger", max_files).parquet(path)
 
 
 def file_stream(spark: SparkSession, path: str, schema) -> DataFrame:
@@ -191,8 +193,8 @@ class EditFeed:
     """Output folders and checkpoints of one deployment of the chain under `root`."""
 
     def __init__(self, spark: SparkSession, source_dir: str, root: str, glob: str = "wiki_edits.parquet",
-                 database: str | None = None):
-        self.spark, self.source_dir, self.root, self.glob = spark, source_dir, root, glob
+                 database: str | None = None, max_files: int = 1000):
+        self.spark, self.source_dir, self.root, self.glob, self.max_files = spark, source_dir, root, glob, max_files
         self.database = database
 
     def path(self, name: str) -> str:
@@ -202,7 +204,7 @@ class EditFeed:
         return f"{self.root}/checkpoints/{name}"
 
     def source(self) -> DataFrame:
-        return edit_stream(self.spark, self.source_dir, self.glob)
+        return edit_stream(self.spark, self.source_dir, self.glob, self.max_files)
 
     def run_routing(self):
         append_to(route(self.source(), True), self.path("bot"), self.ckpt("bot"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ravelin.plans.monitor import parse_monitor_lines, replay_records
 from ravelin.session import run_dir
-from ravelin.streaming.common import drain, read_batches, write_batch
+from ravelin.streaming.common import drain, read_batches, table_glob, write_batch
 
 
 def start_positions(records: DataFrame, back: int | None) -> DataFrame:
@@ -26,12 +26,13 @@ def replay_stream(spark: SparkSession, log_dir: str, glob: str, topic: str, back
                   out_path: str, checkpoint: str) -> DataFrame:
     """Stream the log files again from the chosen positions into a batch-keyed output and return
     one row per replayed record."""
-    batch_lines = spark.read.option("pathGlobFilter", glob).parquet(log_dir).select("line")
+    path = table_glob(log_dir, glob)
+    batch_lines = spark.read.parquet(path).select("line")
     producer = (F.col("clientType") == "PRODUCER") & (F.col("topic") == topic)
     records = parse_monitor_lines(batch_lines).where(producer).groupBy("partition", "offset").agg(
         F.min("timestamp").alias("timestamp"))
     starts = start_positions(records, back)
-    stream = spark.readStream.schema("line string").option("pathGlobFilter", glob).parquet(log_dir)
+    stream = spark.readStream.schema("line string").parquet(path)
     live = parse_monitor_lines(stream).where(producer).select("partition", "offset", "timestamp")
     chosen = live.join(F.broadcast(starts), "partition").where(F.col("offset") >= F.col("start")).drop("start")
     drain(chosen.writeStream.foreachBatch(lambda b, i: write_batch(b, i, out_path)), checkpoint)

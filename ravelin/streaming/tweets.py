@@ -46,10 +46,12 @@ def running_total(spark: SparkSession, out_path: str) -> DataFrame:
 
 def sliding_counts_stream(scored: DataFrame, size: str = "10 seconds", slide: str = "5 seconds",
                           watermark: str = "1 minute") -> DataFrame:
+    """Counts per window, class and attempt at a scored batch; the watermark only releases state, as rows
+    carry the time at which they were scored."""
     timed = scored.withWatermark("scored_at", watermark)
-    counts = timed.groupBy(F.window("scored_at", size, slide), "prediction").count()
+    counts = timed.groupBy(F.window("scored_at", size, slide), "prediction", "scored_batch", "scored_attempt").count()
     return counts.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
-                         "prediction", F.col("count").alias("n"))
+                         "prediction", "scored_batch", "scored_attempt", F.col("count").alias("n"))
 
 
 def run_sliding_counts(spark: SparkSession, scored_path: str, changelog_path: str, checkpoint: str,
@@ -58,12 +60,16 @@ def run_sliding_counts(spark: SparkSession, scored_path: str, changelog_path: st
     batch-keyed changelog)."""
     scored = spark.readStream.schema(
         "tweet string, prediction int, clean_probability double, scored_at timestamp, batch_id bigint, attempt string"
-    ).parquet(scored_path)
+    ).parquet(scored_path).withColumnsRenamed({"batch_id": "scored_batch", "attempt": "scored_attempt"})
     w = sliding_counts_stream(scored).writeStream.outputMode("update").foreachBatch(
         lambda b, i: write_batch(b, i, changelog_path))
     return drain(w, checkpoint, available_now)
 
 
 def sliding_counts_result(spark: SparkSession, changelog_path: str) -> DataFrame:
-    last = final_state(read_batches(spark, changelog_path), ["window_start", "prediction"], ["window_end", "n"])
-    return last.select("window_start", "window_end", "prediction", "n")
+    """Counts per window and class. A scored batch that was replayed counts once, by its last attempt."""
+    keys = ["window_start", "window_end", "prediction", "scored_batch", "scored_attempt"]
+    last = final_state(read_batches(spark, changelog_path), keys, ["n"])
+    kept = last.groupBy("scored_batch").agg(F.max("scored_attempt").alias("scored_attempt"))
+    counted = last.join(kept, ["scored_batch", "scored_attempt"], "left_semi")
+    return counted.groupBy("window_start", "window_end", "prediction").agg(F.sum("n").alias("n"))

@@ -44,7 +44,7 @@ def test_many_batches_and_restart(spark, sf_dir, tmp_path):
         f = glob.glob(str(tmp_path / "src" / f"part{i}" / "*.parquet"))[0]
         os.link(f, src / f"edits-{i}.parquet")
         os.utime(src / f"edits-{i}.parquet", (time.time() + i, time.time() + i))
-    feed = EditFeed(spark, str(src), str(tmp_path / "feed"), glob="*.parquet")
+    feed = EditFeed(spark, str(src), str(tmp_path / "feed"), glob="*.parquet", max_files=1)
     feed.run_pairs()
     feed.run_routing()
     first_pairs = normalized(feed.pair_counts().collect())
