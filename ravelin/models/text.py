@@ -52,11 +52,12 @@ def feature_stages(text_col: str = "tweet") -> list:
 
 
 def term_frequency(df: DataFrame, key: str = "id", text_col: str = "tweet") -> DataFrame:
-    """One row per (key, bucket) with tf > 0: token counts in the hashed buckets. The explode and
-    filter stay in generated code (a lambda filter over the array would run interpreted)."""
+    """One row per (key, bucket) with tf > 0: token counts in the hashed buckets. Only the
+    entries that the sparse vector holds are exploded."""
     pipe = PipelineModel(stages=feature_stages(text_col))
-    feats = pipe.transform(df).select(key, F.posexplode(vector_to_array("features")).alias("bucket", "tf"))
-    return feats.where(F.col("tf") > 0)
+    vector = pipe.transform(df).select(key, F.unwrap_udt("features").alias("v"))
+    entries = vector.select(key, F.explode(F.arrays_zip("v.indices", "v.values")).alias("e"))
+    return entries.select(key, F.col("e.indices").alias("bucket"), F.col("e.values").alias("tf")).where("tf > 0")
 
 
 def forest(seed: int = 42, trees: int = 10) -> RandomForestClassifier:

@@ -74,17 +74,19 @@ class Positioned:
         rows after it (`_from`). Within a task this is a window over one block (bounded by the
         task's size); across tasks it is carried from the other blocks of the key."""
         w = Window.partitionBy(PID, *self.keys).orderBy(POS)
+        # A frame that runs to the end is computed anew for every row; from the end backwards it grows.
+        back = Window.partitionBy(PID, *self.keys).orderBy(F.desc(POS))
         local = self.numbered.select(
             *self.keys, PID, RN, col,
             fn(col).over(w.rowsBetween(Window.unboundedPreceding, -1)).alias("_lb"),
-            fn(col).over(w.rowsBetween(0, Window.unboundedFollowing)).alias("_lf"),
+            fn(col).over(back.rowsBetween(Window.unboundedPreceding, 0)).alias("_lf"),
         )
         block = self.rows.groupBy(PID, *self.keys).agg(fn(col).alias("_bv"))
-        wk = Window.partitionBy(*self.keys).orderBy(PID)
+        wk, wk_back = (Window.partitionBy(*self.keys).orderBy(o) for o in (F.asc(PID), F.desc(PID)))
         carries = block.select(
             PID, *self.keys,
             fn("_bv").over(wk.rowsBetween(Window.unboundedPreceding, -1)).alias("_cb"),
-            fn("_bv").over(wk.rowsBetween(1, Window.unboundedFollowing)).alias("_ca"),
+            fn("_bv").over(wk_back.rowsBetween(Window.unboundedPreceding, -1)).alias("_ca"),
         )
         j = local.join(carries, [PID, *self.keys])
         return j.select(

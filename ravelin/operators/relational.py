@@ -12,8 +12,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ravelin.session import broadcast_if_small
-
 
 def _names(cols) -> list[str]:
     return [cols] if isinstance(cols, str) else list(cols)
@@ -57,7 +55,7 @@ def running_total_by_period(df: DataFrame, period: Sequence[str], measure: str,
     per = df.groupBy(*period).agg(F.sum(measure).alias("_p"))
     w = Window.orderBy(*period).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     acc = per.select(*period, F.sum("_p").over(w).alias(out))
-    return df.join(broadcast_if_small(acc), list(period), "left")
+    return df.join(acc, list(period), "left")
 
 
 def join_on_expressions(left: DataFrame, right: DataFrame, left_key: Column, right_key: Column,

@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from ravelin.functions import label_prefix
 from ravelin.operators.relational import running_total_by_period
-from ravelin.session import broadcast_if_small, read_table
+from ravelin.session import read_table
 
 INCIDENT_SCHEMA = T.StructType([
     T.StructField("incident_number", T.StringType()),
@@ -50,7 +50,7 @@ def incident_profile(incidents: DataFrame, codes: DataFrame) -> DataFrame:
     """
     names = dedup_codes(codes)
     joined = incidents.join(
-        broadcast_if_small(names), incidents["offense_code"] == names["code"], "inner"
+        names, incidents["offense_code"] == names["code"], "inner"
     )
     cube = (
         joined.groupBy("district", "year", "month", label_prefix("name").alias("prefix"))

@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 from ravelin.operators.ordered import RN, Positioned, ntile_of
 from ravelin.operators.relational import first_per_key, latest_version, top_k
-from ravelin.session import broadcast_if_small, read_table
+from ravelin.session import read_table
 
 
-def purchase_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct purchase lines: the latest extract's version of every id."""
-    return latest_version(read_table(spark, data_dir, "purchases"), "id", "extracted_at")
+def purchase_lines(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Distinct purchase lines, the latest extract's version of every id: id, extracted_at and `columns`."""
+    return latest_version(read_table(spark, data_dir, "purchases").select("id", "extracted_at", *columns), "id", "extracted_at")
 
 
 def latest_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,10 +70,10 @@ def product_same_name_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def root_category_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ordered pair of different root categories: an inequality (theta) join of the
-    size-checked root set against itself."""
+    root set against itself."""
     roots = read_table(spark, data_dir, "categories").where(F.col("parent_id") == 0).select("id", "position_id")
     a = roots.alias("a")
-    b = broadcast_if_small(roots).alias("b")
+    b = roots.alias("b")
     j = a.join(b, F.col("a.id") != F.col("b.id"))
     return j.select(
         F.col("a.id").alias("id_a"), F.col("b.id").alias("id_b"),
@@ -83,13 +83,13 @@ def root_category_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_top_line(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per product the largest line amount and the id of that line (larger id on ties)."""
-    picked = first_per_key(purchase_lines(spark, data_dir), "product_id", ["amount", "id"], largest=True)
+    picked = first_per_key(purchase_lines(spark, data_dir, "product_id", "amount"), "product_id", ["amount", "id"], largest=True)
     return picked.select("product_id", F.col("amount").alias("max_amount"), F.col("id").alias("line_id"))
 
 
 def order_value_conditional(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per order: gross sales, returns, return lines and their ratio from conditional sums."""
-    lines = purchase_lines(spark, data_dir)
+    lines = purchase_lines(spark, data_dir, "order_id", "price", "amount")
     value = F.coalesce(F.col("price"), F.lit(0.0)) * F.col("amount")
     agg = lines.groupBy("order_id").agg(
         F.sum(F.when(F.col("amount") > 0, value).otherwise(F.lit(0.0))).alias("sold"),
@@ -103,7 +103,7 @@ def order_value_conditional(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def busy_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products with more than 100 distinct lines, with their total units (HAVING filter)."""
-    agg = purchase_lines(spark, data_dir).groupBy("product_id").agg(
+    agg = purchase_lines(spark, data_dir, "product_id", "amount").groupBy("product_id").agg(
         F.count(F.lit(1)).alias("line_count"), F.sum("amount").alias("units")
     )
     return agg.where(F.col("line_count") > 100)
@@ -122,7 +122,7 @@ def product_price_percentiles(spark: SparkSession, data_dir: str, accuracy: int
 
 def priced_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct purchase lines that carry a price."""
-    return purchase_lines(spark, data_dir).where(F.col("price").isNotNull())
+    return purchase_lines(spark, data_dir, "product_id", "price", "amount").where(F.col("price").isNotNull())
 
 
 def purchase_window_ranks_windowed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -262,7 +262,7 @@ def purchase_partition_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     Totals are aggregated per key (partial aggregation absorbs hot products) and joined back,
     instead of windows that would sort a hot product's lines in one task.
     """
-    lines = purchase_lines(spark, data_dir).select("id", "order_id", "product_id", "amount")
+    lines = purchase_lines(spark, data_dir, "order_id", "product_id", "amount")
     per_order = lines.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("order_lines"), F.sum("amount").alias("order_units")
     )

@@ -34,7 +34,7 @@ from ravelin.functions import hash_diff, hash_key, ntz_literal
 from ravelin.operators.hierarchy import flatten_two_levels
 from ravelin.operators.relational import first_per_key
 from ravelin.operators.upsert import duplicate_keys, merge_upsert, new_rows
-from ravelin.session import broadcast_if_small, read_table, run_database, run_dir
+from ravelin.session import read_table, run_database, run_dir
 
 PURCHASE_SCHEMA = T.StructType([
     T.StructField("id", T.LongType()),
@@ -270,8 +270,8 @@ class VaultLoad:
     def load_link(self, load_dt) -> None:
         """Pairs (product hk, purchase hk) for staged purchases whose product is in the hub.
         The delta of one load is the purchases it staged, matched against the whole hub, plus
-        earlier purchases whose product entered the hub in this load (a size-checked broadcast
-        of the new hub keys, so the accumulated staging table is never shuffled)."""
+        earlier purchases whose product entered the hub in this load (few keys, which
+        adaptive execution broadcasts after measuring them)."""
         pairs_of = lambda df: df.select(
             hash_key("product_id").alias("product_hk_id"), hash_key("id").alias("purchase_hk_id"))
         hub = self.table("hub_products")
@@ -280,7 +280,7 @@ class VaultLoad:
         new_products = hub.where(F.col("load_dt") == ntz_literal(load_dt)).select(
             F.col("hk_id").alias("product_hk_id"))
         old_purchases = pairs_of(self.table("staged_purchases")).join(
-            broadcast_if_small(new_products, 5_000_000), "product_hk_id", "left_semi")
+            new_products, "product_hk_id", "left_semi")
         pairs = new_purchases.unionByName(old_purchases).distinct()
         self._append("link_purchases_products",
                      new_rows(pairs, self.table("link_purchases_products"), ["product_hk_id", "purchase_hk_id"]))

@@ -1,4 +1,4 @@
-"""Session-level helpers: table paths, shared scratch folders and size-checked broadcasts."""
+"""Session-level helpers: table paths and shared scratch folders."""
 
 from __future__ import annotations
 
@@ -6,7 +6,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, schema=None) -> DataFrame:
@@ -46,14 +45,3 @@ def run_database(spark: SparkSession, label: str) -> str:
     name = f"{label}_{uuid.uuid4().hex[:10]}"
     spark.sql(f"CREATE DATABASE {name} LOCATION '{run_dir(spark, label)}'")
     return name
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = 200_000) -> DataFrame:
-    """Hint a broadcast only after counting that `df` holds at most `max_rows` rows.
-
-    Beyond the bound the frame is returned unhinted, so the planner falls back to a
-    shuffle join (and AQE may still broadcast it when runtime statistics allow).
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
