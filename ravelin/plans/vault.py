@@ -132,12 +132,19 @@ class VaultLoad:
     def __init__(self, spark: SparkSession, data_dir: str, database: str | None = None, buckets: int | None = None):
         self.spark = spark
         self.data_dir = data_dir
-        self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
         self.bucket_keys: dict[str, list[str]] = {}
         self.db = database or run_database(spark, "vault")
+        self.buckets = self._stored_buckets() or buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
         self.root = run_dir(spark, "vault-versions")
         self._create()
 
+    def _stored_buckets(self) -> int | None:
+        """The bucket count that an existing vault was created with; later loads must keep it."""
+        if not self.spark.catalog.tableExists(self.t("staged_purchases")):
+            return None
+        facts = self.spark.sql(f"DESCRIBE FORMATTED {self.t('staged_purchases')}")
+        return int(facts.where("col_name = 'Num Buckets'").first()["data_type"])
+
     # -- sources ---------------------------------------------------------------------------
     def source(self, name: str, schema: T.StructType) -> DataFrame:
         """A source table read with its declared schema."""
@@ -175,6 +182,7 @@ class VaultLoad:
 
     def _create(self) -> None:
         self._create_empty("staged_purchases", STAGED_PURCHASES, bucket_on=["id"])
+        self._create_empty("loaded_extracts", "load_dt timestamp_ntz")
         self._create_empty("purchase_rejects", REJECTS)
         self._create_empty("product_rejects", REJECTS)
         self._create_empty("staged_products", STAGED_PRODUCTS, self._version("staged_products"))
@@ -296,11 +304,15 @@ class VaultLoad:
         self.load_hub_purchases(load_dt)
         self.load_sat_purchases(load_dt)
         self.load_link(load_dt)
+        done = self.spark.range(1).select(ntz_literal(load_dt).alias("load_dt"))
+        self._append("loaded_extracts", new_rows(done, self.table("loaded_extracts"), ["load_dt"]))
 
     def load_all(self) -> "VaultLoad":
-        """Load every extract, oldest first."""
+        """Load every extract that no earlier run has finished, oldest first."""
+        done = {r[0] for r in self.table("loaded_extracts").collect()}
         for e in self.extracts():
-            self.load_extract(e)
+            if e not in done:
+                self.load_extract(e)
         return self
 
     def sizes(self) -> DataFrame:
@@ -323,19 +335,20 @@ class VaultLoad:
         return j.select("c_year", "c_month", "parent_category_name", "category_name", "product_name", "amount", "total_sum")
 
     def refresh_wide(self) -> DataFrame:
-        """Store the pre-joined table partitioned by c_year and sorted within files; a refresh
-        writes a new version and repoints the table."""
+        """Store the pre-joined table partitioned by c_year and sorted within files. A refresh writes a
+        new version and then points the view `purchase_wide` at it, so readers always find one."""
         name = self.t("purchase_wide")
         order = ["c_year", "c_month", "parent_category_name", "category_name", "product_name"]
         # Range partitioning samples the sort key, so a large year or category is split over
         # many tasks; each task writes one sorted file per year it holds.
         rows = self.wide_rows().repartitionByRange(*order).sortWithinPartitions(*order)
-        path = self._version("purchase_wide")
+        path, stored = self._version("purchase_wide"), f"{name}_{uuid.uuid4().hex[:12]}"
         rows.write.mode("errorifexists").partitionBy("c_year").parquet(path)
-        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-        self.spark.catalog.createTable(name, path=path, source="parquet")
-        self.spark.catalog.recoverPartitions(name)
-        return self.spark.table(name).select(*[c.split(" ")[0] for c in WIDE.split(", ")])
+        self.spark.catalog.createTable(stored, path=path, source="parquet")
+        self.spark.catalog.recoverPartitions(stored)
+        columns = ", ".join(c.split(" ")[0] for c in WIDE.split(", "))
+        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {columns} FROM {stored}")
+        return self.spark.table(name)
 
 
 def mart_category_monthly_from(wide: DataFrame) -> DataFrame:

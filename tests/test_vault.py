@@ -39,6 +39,21 @@ def test_rerun_and_resume_change_nothing(spark, sf_dir):
     assert before == after
 
 
+def test_second_run_loads_nothing_and_keeps_the_bucket_count(spark, sf_dir, monkeypatch):
+    first = vault.VaultLoad(spark, sf_dir, buckets=3).load_all()
+    again = vault.VaultLoad(spark, sf_dir, database=first.db, buckets=5)
+    assert again.buckets == 3
+    monkeypatch.setattr(again, "load_extract", lambda e: pytest.fail(f"{e} was loaded before"))
+    again.load_all()
+
+
+def test_wide_table_stays_readable_through_refreshes(spark, sf_dir):
+    v = vault.VaultLoad(spark, sf_dir).load_all()
+    rows = v.refresh_wide().count()
+    v.refresh_wide()
+    assert rows and v.table("purchase_wide").count() == rows
+
+
 def test_merge_upsert_rules(spark):
     from ravelin.operators.upsert import merge_upsert
 
