@@ -58,6 +58,24 @@ def running_total_by_period(df: DataFrame, period: Sequence[str], measure: str,
     return df.join(acc, list(period), "left")
 
 
+def hot_keys(counts: DataFrame, key: str, percent: int = 1) -> DataFrame:
+    """Keys of `counts` (key, count; one row per key) that hold at least `percent` of the total: never more
+    than 100 / `percent` rows, so the result is safe to broadcast."""
+    total = counts.select(F.sum("count")).scalar()
+    return counts.where(100 * F.col("count") >= percent * total).select(key)
+
+
+def salted_join(lines: DataFrame, lookup: DataFrame, key: str, spread_by: str, hot: DataFrame, salts: int = 32) -> DataFrame:
+    """Inner join of `lines` to `lookup`, the rows of each key in `hot` (few keys) spread over `salts`
+    parts by the column `spread_by`. Only the lookup rows of hot keys are repeated, once per part."""
+    marked = F.broadcast(hot.select(key, F.lit(True).alias("_hot")))
+    part = F.when(F.col("_hot"), F.pmod(F.xxhash64(spread_by), F.lit(salts))).otherwise(F.lit(0).cast("long"))
+    parts = F.when(F.col("_hot"), F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long"))).otherwise(F.array(F.lit(0).cast("long")))
+    left = lines.join(marked, key, "left").withColumn("_salt", part).drop("_hot")
+    right = lookup.join(marked, key, "left").withColumn("_salt", F.explode(parts)).drop("_hot")
+    return left.join(right, [key, "_salt"]).drop("_salt")
+
+
 def join_on_expressions(left: DataFrame, right: DataFrame, left_key: Column, right_key: Column,
                         how: str = "inner") -> DataFrame:
     """Equi-join on keys computed from each side (CASE/IF expressions). The keys are added as

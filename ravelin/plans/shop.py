@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ravelin.operators.ordered import RN, Positioned, ntile_of
-from ravelin.operators.relational import first_per_key, latest_version, top_k
+from ravelin.operators.relational import first_per_key, hot_keys, latest_version, salted_join, top_k
 from ravelin.session import read_table
 
 
@@ -274,6 +274,32 @@ def purchase_partition_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def purchase_skew_join_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales per product from lines joined to products. The lines of hot products (1% of all joined lines
+    or more) are spread over many tasks, and every product is compared with the plain join; one that only
+    one of the joins finds is an error."""
+    lines = purchase_lines(spark, data_dir, "product_id", "price", "amount").drop("extracted_at")
+    names = latest_version(read_table(spark, data_dir, "products").select("id", "extracted_at", "name"), "id", "extracted_at")
+    names = names.select(F.col("id").alias("product_id"), F.col("name").alias("product_name"))
+    counts = lines.groupBy("product_id").count().join(names, "product_id", "left_semi")
+    hot = hot_keys(counts, "product_id")
+
+    value = F.coalesce("price", F.lit(0.0)) * F.col("amount")
+    sales = lambda joined: joined.groupBy("product_id").agg(
+        F.max("product_name").alias("product_name"), F.count(F.lit(1)).alias("lines"), F.sum("amount").alias("units"),
+        F.sum(value).alias("revenue"), F.sum(F.abs(value)).alias("gross"))
+    a = sales(salted_join(lines, names, "product_id", "id", hot)).alias("a")
+    b = sales(lines.join(names, "product_id")).alias("b")
+    j = a.join(b, F.col("a.product_id") == F.col("b.product_id"), "full")
+    one_sided = F.col("a.product_id").isNull() | F.col("b.product_id").isNull()
+    same = ((F.col("a.lines") == F.col("b.lines")) & (F.col("a.units") == F.col("b.units"))
+            & (F.abs(F.col("a.revenue") - F.col("b.revenue")) <= 1e-9 * F.col("b.gross")))
+    total = counts.select(F.sum("count")).scalar()
+    return j.select(
+        "a.product_id", "a.product_name", "a.lines", "a.units", "a.revenue", (100 * F.col("a.lines") >= total).alias("hot"),
+        F.when(one_sided, F.raise_error(F.lit("a product is in one of the two joins only")).cast("boolean")).otherwise(same).alias("matches_plain"))
+
+
 def product_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the earliest and latest product extracts: new, vanished, changed or same."""
     products = read_table(spark, data_dir, "products")
@@ -417,6 +443,15 @@ SELECT id, order_id, product_id, amount,
 FROM lines
 """
 
+PURCHASE_SKEW_JOIN_REPORT_SQL = _LINES + """
+, names AS (SELECT id, arg_max(name, extracted_at) AS name FROM (SELECT id, extracted_at, coalesce(name, chr(1)) AS name FROM products) GROUP BY id),
+j AS (SELECT l.product_id, nullif(n.name, chr(1)) AS product_name, l.amount, coalesce(l.price, 0) * l.amount AS value
+      FROM lines l JOIN names n ON n.id = l.product_id)
+SELECT product_id, max(product_name) AS product_name, count(*) AS lines, sum(amount)::BIGINT AS units, sum(value)::DOUBLE AS revenue,
+       100 * count(*) >= (SELECT count(*) FROM j) AS hot, true AS matches_plain
+FROM j GROUP BY product_id
+"""
+
 PRODUCT_SNAPSHOT_DIFF_SQL = """
 WITH a AS (SELECT * FROM products WHERE extracted_at = (SELECT min(extracted_at) FROM products)),
 b AS (SELECT * FROM products WHERE extracted_at = (SELECT max(extracted_at) FROM products))

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ravelin.streaming.common import drain
+
 
 def decode_topic(records: DataFrame, schema: T.StructType, key_col: str = "key", value_col: str = "value",
                  ts_col: str = "timestamp") -> DataFrame:
@@ -22,6 +24,13 @@ def decode_topic(records: DataFrame, schema: T.StructType, key_col: str = "key",
     ).select("rowkey", "rowtime", *[F.col("_v")[f].alias(f) for f in fields])
 
 
+def store_topic_view(records: DataFrame, schema: T.StructType, path: str, checkpoint: str) -> DataFrame:
+    """Decode a stream of topic records, append the typed rows to Parquet files at `path`, and return
+    all rows stored there."""
+    drain(decode_topic(records, schema).writeStream.format("parquet").option("path", path), checkpoint)
+    return records.sparkSession.read.parquet(path)
+
+
 def encode_topic(df: DataFrame, key: str, ts_ms: str) -> DataFrame:
     """Rows as (key, value, timestamp) records: the key column as text, all columns as a JSON
     value, and the epoch-ms column as the record timestamp."""
