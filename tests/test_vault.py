@@ -31,8 +31,8 @@ def test_matches_sql_on_odd_rows(spark, odd_dir, job, sql):
 def test_rerun_and_resume_change_nothing(spark, sf_dir):
     v = vault.VaultLoad(spark, sf_dir).load_all()
     before = {n: normalized(v.table(n).collect()) for n in vault.TABLES}
-    v.load_all()
-    e = v.extracts()[-1]
+    for e in v.extracts():  # as after a crash before the extract was recorded as loaded
+        v.load_extract(e)
     v.stage_purchases(e)
     v.load_link(e)
     after = {n: normalized(v.table(n).collect()) for n in vault.TABLES}
