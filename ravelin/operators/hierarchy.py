@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ravelin.session import scratch_root
+
 
 def flatten_two_levels(nodes: DataFrame, id_col="id", parent_col="parent_id", name_col="name") -> DataFrame:
     """Each node with its grandparent if that exists, else its parent if that exists, else NULL.
@@ -21,6 +23,24 @@ def flatten_two_levels(nodes: DataFrame, id_col="id", parent_col="parent_id", na
     )
 
 
+def fewest_steps(links: DataFrame) -> DataFrame:
+    """All (start, end, steps) where `end` is reached from `start` over one or more `links` (start, end).
+
+    Each pass joins the known paths with each other, so their length doubles and the number of passes grows
+    with the logarithm of the longest path. Only the shortest path of a pair is kept, so cycles end as well;
+    a node reaches itself only over a cycle."""
+    scratch_root(links.sparkSession)
+    paths, state = links.select("start", "end", F.lit(1).alias("steps")).distinct().checkpoint(), None
+    while True:
+        now = paths.agg(F.count("*"), F.sum("steps")).first()
+        if now == state:
+            return paths
+        state = now
+        onward = paths.select(F.col("start").alias("end"), F.col("end").alias("last"), F.col("steps").alias("more"))
+        longer = paths.join(onward, "end").select("start", F.col("last").alias("end"), (F.col("steps") + F.col("more")).alias("steps"))
+        paths = paths.union(longer).groupBy("start", "end").agg(F.min("steps").alias("steps")).checkpoint()
+
+
 def ancestor_paths(nodes: DataFrame, id_col="id", parent_col="parent_id", checkpoint=True) -> DataFrame:
     """All (id, ancestor_id, distance, root_id) pairs, walking parent links until the parent is
     missing or a node repeats. One join per level; each level's frontier is checkpointed so the

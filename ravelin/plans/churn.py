@@ -20,8 +20,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ravelin.functions import ntz_literal
-from ravelin.session import read_table
+from ravelin.functions import hash_key, ntz_literal
+from ravelin.session import read_table, scratch_root
 from ravelin.streaming.common import new_attempt
 
 AS_OF = dt.datetime(2001, 1, 1)
@@ -188,6 +188,36 @@ def predict_export(spark: SparkSession, gold: DataFrame, key: str, path: str) ->
     return spark.read.schema(EXPORT_SCHEMA).option("header", True).csv(path)
 
 
+# -- held-out accuracy --------------------------------------------------------------------------
+
+def client_activity(spark: SparkSession, data_dir: str, as_of: dt.datetime) -> DataFrame:
+    """Per client with a payment before `as_of`: churn, and weekly flags for payments, support calls,
+    messages that name a rival bank, and visits to a rival's site."""
+    payments, contacts, visits = (read_table(spark, data_dir, name) for name in ("client_payments", "client_contacts", "site_visits"))
+    names_rival = lambda text: F.lower(text).rlike("velora|kandor")
+    dated = lambda df, time: df.select(F.col("client_id").alias("key"), F.col(time).alias("ts"))
+    sources = {
+        "payment": dated(payments, "paid_at"),
+        "call": dated(contacts.where("kind = 'call'"), "contacted_at"),
+        "rival_message": dated(contacts.where((F.col("kind") == "message") & names_rival("body")), "contacted_at"),
+        "rival_visit": dated(visits.where(names_rival("host")), "visited_at"),
+    }
+    label = churn_label_frame(payments, "client_id", "paid_at", as_of).select("client_id", "churn")
+    return weekly_activity_flags(sources, label, "client_id", as_of).join(label, "client_id")
+
+
+def churn_model_holdout(spark: SparkSession, data_dir: str, as_of: dt.datetime = dt.datetime(2025, 7, 1)) -> DataFrame:
+    """Accuracy of the churn model on the clients it was trained on and on the fifth that was held out by a
+    hash of their id, each next to the share of the larger class."""
+    scratch_root(spark)
+    clients = client_activity(spark, data_dir, as_of).withColumn("split", F.when(hash_key("client_id") % 5 == 0, "holdout").otherwise("train")).checkpoint()
+    model = fit_churn_model(clients.where("split = 'train'").drop("split"), "client_id", max_depth=3)
+    right = F.avg((F.col("prediction") == F.col("churn")).cast("double"))
+    counted = score_churn(model, clients).groupBy("split").agg(F.count("*").alias("clients"), F.sum("churn").alias("churned"), right.alias("accuracy"))
+    majority = F.greatest("churned", F.col("clients") - F.col("churned")) / F.col("clients")
+    return counted.select("split", "clients", "churned", majority.alias("majority_share"), "accuracy")
+
+
 # -- nightly run ------------------------------------------------------------------------------
 
 LAYERS = ["bronze", "silver", "label", "gold", "export"]

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ravelin.functions import epoch_ms_bucket, strip_whitespace
+from ravelin.operators.hierarchy import fewest_steps
 from ravelin.session import read_table
 
 RECORD_SCHEMA = T.StructType([
@@ -61,6 +62,33 @@ def topic_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.where(F.col("client").isNotNull()).distinct()
 
 
+def topic_dependency_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every topic the topics fed from it, directly or through other applications, with the fewest steps.
+
+    An application that reads as group G writes with the client id `G-producer`."""
+    clients = topic_lineage(spark, data_dir).where("topic is not null")
+    reads = clients.where("role = 'consumer'").select(F.col("topic").alias("start"), F.concat("client", F.lit("-producer")).alias("client"))
+    writes = clients.where("role = 'producer'").select(F.col("topic").alias("end"), "client")
+    return fewest_steps(reads.join(writes, "client")).select(F.col("start").alias("upstream"), F.col("end").alias("downstream"), F.col("steps").alias("hops"))
+
+
+def delivery_latencies(records: DataFrame) -> DataFrame:
+    """Per consumer group and record that it read: topic, produced (epoch ms) and latency (ms until the
+    first read). Repeated lines change nothing; records without a producer line are left out."""
+    record = ["topic", "partition", "offset"]
+    produced = records.where("clientType = 'PRODUCER'").groupBy(*record).agg(F.min("timestamp").alias("produced"))
+    read = records.where("clientType = 'CONSUMER' and group is not null").groupBy("group", *record).agg(F.min("log_ms").alias("first_read"))
+    return read.join(produced, record).select("group", "topic", "produced", (F.col("first_read") - F.col("produced")).alias("latency")).where("latency is not null")
+
+
+def delivery_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per group, topic and hour of production: records read, and the median and 95th percentile of the time
+    until the first read, to within a hundredth of a percent in rank."""
+    hourly = delivery_latencies(monitor_records(spark, data_dir)).groupBy("group", "topic", epoch_ms_bucket("produced", 3_600_000).alias("hour"))
+    measured = hourly.agg(F.count("*").alias("reads"), F.percentile_approx("latency", [0.5, 0.95], 10_000).alias("p"))
+    return measured.select("group", "topic", "hour", "reads", F.col("p")[0].cast("double").alias("p50_ms"), F.col("p")[1].cast("double").alias("p95_ms"))
+
+
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per (group, topic, partition) read: latest produced offset minus latest read offset."""
     rec = monitor_records(spark, data_dir)
@@ -180,6 +208,21 @@ FROM rec WHERE clientType IS DISTINCT FROM 'CONTROLCENTER'
   AND (CASE WHEN clientType = 'PRODUCER' THEN clientId ELSE "group" END) IS NOT NULL
 """
 
+TOPIC_DEPENDENCY_MAP_SQL = f"""
+WITH RECURSIVE lineage AS ({TOPIC_LINEAGE_SQL}),
+feeds AS (
+  SELECT DISTINCT r.topic AS upstream, w.topic AS downstream
+  FROM lineage r JOIN lineage w ON r.role = 'consumer' AND w.role = 'producer' AND w.client = r.client || '-producer'
+  WHERE r.topic IS NOT NULL AND w.topic IS NOT NULL
+),
+reach AS (
+  SELECT upstream, downstream, 1 AS hops FROM feeds
+  UNION SELECT r.upstream, f.downstream, r.hops + 1 FROM reach r JOIN feeds f ON r.downstream = f.upstream
+  WHERE r.hops < (SELECT count(DISTINCT topic) FROM lineage)
+)
+SELECT upstream, downstream, CAST(min(hops) AS INTEGER) AS hops FROM reach GROUP BY upstream, downstream
+"""
+
 CONSUMER_LAG_SQL = _PARSED.format(src="monitor_log") + """
 , pr AS (SELECT topic, "partition", max("offset") AS last_produced FROM rec WHERE clientType = 'PRODUCER' GROUP BY ALL),
 rd AS (SELECT "group", topic, "partition", max("offset") AS last_read FROM rec WHERE clientType = 'CONSUMER' GROUP BY ALL)

@@ -33,6 +33,20 @@ def orphan_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     return purchases.join(orders, "order_id", "left_anti").select("id", "order_id", "product_id", "extracted_at")
 
 
+def product_basket_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of products that share an order, each pair once, with how many orders hold both and either, and
+    the lift: how much more often they meet than if orders were filled at random. Returned lines don't count."""
+    baskets = purchase_lines(spark, data_dir, "order_id", "product_id", "amount").where("amount > 0").select("order_id", "product_id").distinct()
+    orders = baskets.groupBy("product_id").agg(F.count("*").alias("orders"))
+    total = baskets.select(F.count_distinct("order_id")).scalar()
+    side = lambda df, name: df.withColumnsRenamed({"product_id": f"product_{name}", "orders": f"orders_{name}"})
+    pairs = side(baskets, "a").join(side(baskets, "b"), "order_id").where("product_a < product_b")
+    counted = pairs.groupBy("product_a", "product_b").agg(F.count("*").alias("orders_both"))
+    both = counted.join(side(orders, "a"), "product_a").join(side(orders, "b"), "product_b")
+    lift = F.col("orders_both").cast("double") * total / (F.col("orders_a").cast("double") * F.col("orders_b"))
+    return both.select("product_a", "product_b", "orders_both", "orders_a", "orders_b", lift.alias("lift"))
+
+
 def order_line_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inner, left, right and full outer match counts of distinct orders and distinct lines,
     all from one full outer join."""
@@ -352,6 +366,19 @@ SELECT i.n AS inner_rows, i.n + a.n AS left_rows, i.n + b.n AS right_rows, i.n +
        a.n AS orders_without_lines, b.n AS lines_without_order FROM i, a, b
 """
 
+PRODUCT_BASKET_PAIRS_SQL = """
+WITH latest AS (SELECT * FROM purchases QUALIFY row_number() OVER (PARTITION BY id ORDER BY extracted_at DESC) = 1),
+baskets AS (SELECT DISTINCT order_id, product_id FROM latest WHERE amount > 0),
+orders AS (SELECT product_id, count(*) AS n FROM baskets GROUP BY product_id),
+pairs AS (
+  SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS orders_both
+  FROM baskets a JOIN baskets b ON a.order_id = b.order_id AND a.product_id < b.product_id GROUP BY ALL
+)
+SELECT product_a, product_b, orders_both, a.n AS orders_a, b.n AS orders_b,
+       orders_both::DOUBLE * (SELECT count(DISTINCT order_id) FROM baskets) / (a.n::DOUBLE * b.n) AS lift
+FROM pairs JOIN orders a ON a.product_id = product_a JOIN orders b ON b.product_id = product_b
+"""
+
 ORDERED_PRODUCTS_SQL = """
 SELECT id, name, brand_id FROM products
 WHERE extracted_at = (SELECT max(extracted_at) FROM products) AND id IN (SELECT product_id FROM purchases)

@@ -52,6 +52,20 @@ def render_review_file(spark: SparkSession, records: DataFrame, out_path: str) -
     return read_lines(spark, out_path)
 
 
+def market_summary(records: DataFrame) -> DataFrame:
+    """Per country and variety of distinct reviews: their number, mean points and price, and the title with
+    the most points (ties: the lower price, then the first title). NULL is a group of its own."""
+    rank = F.struct(-F.col("points"), F.col("price").isNull(), "price", "title")
+    best = F.min(F.when(F.col("points").isNotNull() & F.col("title").isNotNull(), rank))
+    return records.distinct().groupBy("country", "variety").agg(
+        F.count("*").alias("reviews"), F.avg("points").alias("mean_points"), F.avg("price").alias("mean_price"), best["title"].alias("best_title"))
+
+
+def wine_market_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wines compared by country and variety."""
+    return market_summary(decode_reviews(read_table(spark, data_dir, "wine_reviews_raw"))[0])
+
+
 def wine_review_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decoded reviews: seven optional typed fields per JSON-object line."""
     records, rejects = decode_reviews(read_table(spark, data_dir, "wine_reviews_raw"))
@@ -87,6 +101,17 @@ FROM o)
 
 WINE_REVIEW_RECORDS_SQL = _DECODE + "SELECT * FROM r"
 
+WINE_MARKET_SUMMARY_SQL = f"""
+WITH reviews AS (SELECT DISTINCT * FROM ({WINE_REVIEW_RECORDS_SQL})),
+best AS (
+  SELECT country, variety, title FROM reviews WHERE points IS NOT NULL AND title IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY country, variety ORDER BY points DESC, price NULLS LAST, title) = 1
+)
+SELECT r.country, r.variety, count(*) AS reviews, avg(points) AS mean_points, avg(price) AS mean_price, any_value(b.title) AS best_title
+FROM reviews r LEFT JOIN best b ON r.country IS NOT DISTINCT FROM b.country AND r.variety IS NOT DISTINCT FROM b.variety
+GROUP BY r.country, r.variety
+"""
+
 WINE_REVIEW_RENDER_SQL = _DECODE + r"""
 , p AS (SELECT *, regexp_replace(CAST(TRY_CAST(price AS DECIMAL(38,12)) AS VARCHAR), '0+$', '') AS ptxt FROM r)
 SELECT 'WinePosition(' || concat_ws(',', coalesce(CAST(id AS VARCHAR), 'None'), coalesce(CAST(points AS VARCHAR), 'None'),
