@@ -28,9 +28,12 @@ LABELLED_SCHEMA = T.StructType([
 ])
 
 
-def read_labelled_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Headerless CSV of labelled posts with the declared six-column schema."""
-    return spark.read.schema(LABELLED_SCHEMA).option("header", False).option("multiLine", True).option(
+def read_labelled_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+    """Headerless CSV of labelled posts with the declared six-column schema.
+
+    Posts may hold line breaks, so each file is read by one task. If none do, set `multi_line` to False:
+    large files are then split over many tasks."""
+    return spark.read.schema(LABELLED_SCHEMA).option("header", False).option("multiLine", multi_line).option(
         "escape", '"').csv(path)
 
 

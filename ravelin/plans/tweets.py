@@ -15,9 +15,9 @@ def labelled(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "tweets_labelled", schema=text.LABELLED_SCHEMA)
 
 
-def tweet_label_balance_from_csv(spark: SparkSession, csv_path: str) -> DataFrame:
+def tweet_label_balance_from_csv(spark: SparkSession, csv_path: str, multi_line: bool = True) -> DataFrame:
     """Class counts of the binary label, from the headerless CSV export of the posts."""
-    return text.label_balance(text.read_labelled_csv(spark, csv_path))
+    return text.label_balance(text.read_labelled_csv(spark, csv_path, multi_line))
 
 
 def tweet_term_frequency(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -112,3 +112,17 @@ def test_logistic_beats_majority_on_held_out_posts(spark, sf_dir):
     acc = _accuracy(scored)
     majority = text.with_label(test).groupBy("label").count().agg(F.max("count")).first()[0] / test.count()
     assert acc > majority, (acc, majority)
+
+
+def test_csv_without_line_breaks_is_split_over_tasks(spark, tmp_path):
+    # Invented posts.
+    rows = spark.range(20_000).selectExpr("4 * (id % 2)", "id", "'Tue Apr 16'", "'NO_QUERY'", "'ann'", "'good day, all'")
+    rows.coalesce(1).write.csv(str(tmp_path / "posts"))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100k")
+    try:
+        whole, split = (text.read_labelled_csv(spark, str(tmp_path / "posts"), multi_line) for multi_line in (True, False))
+        tasks = [df.select(F.spark_partition_id()).distinct().count() for df in (whole, split)]
+        assert tasks[0] == 1 and tasks[1] > 4
+        assert sorted(whole.collect()) == sorted(split.collect())
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
