@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ravelin.llm import bloom_dedup, line_spread, mixing, packing, quality_model, quality_rules, simhash, suffix_dedup, token_files, warc
+from ravelin.llm import bloom_dedup, lexical_search, line_spread, mixing, packing, quality_model, quality_rules, simhash, suffix_dedup, token_files, warc
 from ravelin.session import read_table, run_dir
 
 #: Id appended to every document before it is written or packed.
@@ -79,3 +79,8 @@ def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without the 100-byte strings that stand earlier in the corpus."""
     left = suffix_dedup.drop_repeated_passages(read_table(spark, data_dir, "documents"), length=100)
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by its terms."""
+    return lexical_search.search(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), top=10)
