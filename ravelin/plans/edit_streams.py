@@ -6,7 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ravelin.session import run_database, run_dir
-from ravelin.streaming.edits import EditFeed
+from ravelin.streaming import pair_windows
+from ravelin.streaming.edits import DELIVERY_SCHEMA, EditFeed, edit_stream, run_foreach
 
 
 def feed(spark: SparkSession, data_dir: str) -> EditFeed:
@@ -84,6 +85,56 @@ def edit_stream_deploy(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed(spark, data_dir).deploy()
 
 
+def count_deliveries(spark: SparkSession, source_dir: str, root: str, glob: str = "edit_deliveries.parquet", max_files: int = 1000) -> DataFrame:
+    """Windowed pair counts of delivered edits, in time and late, with all files in `source_dir` that `root`
+    has not taken yet. Files must come in order of delivery."""
+    counts, late = f"{root}/counts", f"{root}/late"
+    stream = edit_stream(spark, source_dir, glob, max_files, DELIVERY_SCHEMA)
+    run_foreach(stream, pair_windows.keep_late_rows(counts, late, f"{root}/state"), f"{root}/checkpoint")
+    return pair_windows.counts_with_late_rows(spark, counts, late)
+
+
+def edit_stream_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Edits per window, editor and page that came in time, and those that came after their window had closed."""
+    return count_deliveries(spark, data_dir, run_dir(spark, "late-edits"))
+
+
+def revise_hours(spark: SparkSession, source_dir: str, root: str, glob: str = "edit_deliveries.parquet", max_files: int = 1000) -> DataFrame:
+    """Hourly edit counts brought up to date with the deliveries in `source_dir` that `root` has not taken yet."""
+    stream = edit_stream(spark, source_dir, glob, max_files, DELIVERY_SCHEMA)
+    run_foreach(stream, pair_windows.new_edits_by_hour(f"{root}/hours", f"{root}/seen"), f"{root}/checkpoint")
+    return pair_windows.hourly_revisions(spark, f"{root}/hours")
+
+
+def edit_hourly_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Edits per hour as first delivered and in the end, with the number of deliveries that raised the count."""
+    return revise_hours(spark, data_dir, run_dir(spark, "hourly-edits"))
+
+
+EDIT_STREAM_LATE_ROWS_SQL = """
+WITH deliveries AS (
+  SELECT delivered_at, max(max(rowtime)) OVER (ORDER BY delivered_at ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 3600000 AS closed_until
+  FROM edit_deliveries GROUP BY delivered_at
+), taken AS (
+  SELECT rowtime - rowtime % 300000 AS start, username, wikipage, coalesce(rowtime - rowtime % 300000 + 300000 <= closed_until, false) AS late
+  FROM edit_deliveries JOIN deliveries USING (delivered_at)
+  WHERE channel = '#en.wikipedia' AND username IS NOT NULL AND wikipage IS NOT NULL
+)
+SELECT make_timestamp(start * 1000) AS window_start, make_timestamp((start + 300000) * 1000) AS window_end, username, wikipage,
+       count(*) FILTER (NOT late) AS count, count(*) FILTER (late) AS late_rows, count(*) FILTER (NOT late) > 1 AS reported
+FROM taken GROUP BY start, username, wikipage
+"""
+
+EDIT_HOURLY_REVISIONS_SQL = """
+WITH firsts AS (SELECT diffurl, min(delivered_at) AS delivered_at FROM edit_deliveries WHERE diffurl IS NOT NULL GROUP BY diffurl),
+edits AS (SELECT diffurl, delivered_at, min(rowtime) AS rowtime FROM edit_deliveries JOIN firsts USING (diffurl, delivered_at) GROUP BY ALL),
+counts AS (SELECT rowtime - rowtime % 3600000 AS hour, delivered_at, count(*) AS edits FROM edits GROUP BY ALL)
+SELECT make_timestamp(hour * 1000) AS hour, min(delivered_at) AS first_at, arg_min(edits, delivered_at) AS first_count,
+       CAST(sum(edits) AS BIGINT) AS edits, count(*) - 1 AS revisions, max(delivered_at) AS final_at
+FROM counts GROUP BY counts.hour
+"""
+
+
 _COLS = ("createdat, wikipage, channel, username, commitmessage, bytechange, diffurl, isnew, isminor, isbot, "
          "isunpatrolled, rowtime")
 

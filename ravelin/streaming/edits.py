@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from ravelin.functions import epoch_ms_to_date
 from ravelin.streaming.common import drain, final_state, read_batches, table_glob, write_batch
+from ravelin.streaming.pair_windows import KEYS, revise_counts
 
 EDIT_SCHEMA = T.StructType([
     T.StructField("createdat", T.LongType()),
@@ -36,6 +37,8 @@ EDIT_SCHEMA = T.StructType([
     T.StructField("isunpatrolled", T.BooleanType()),
     T.StructField("rowtime", T.LongType()),
 ])
+#: Edits as a relay passes them on, several at a time.
+DELIVERY_SCHEMA = T.StructType([T.StructField("delivered_at", T.TimestampNTZType()), *EDIT_SCHEMA.fields])
 EDIT_COLUMNS = [f.name for f in EDIT_SCHEMA.fields]
 NATIONAL_COLUMNS = ["createdat", "channel", "username", "wikipage", "diffurl"]
 REQUIRED = ["createdat", "wikipage", "channel", "username", "isbot"]
@@ -43,12 +46,12 @@ SERVING_COLUMNS = ["created_at", "day", "wikipage", "channel", "username", "byte
                    "isunpatrolled"]
 
 
-def edit_stream(spark: SparkSession, source_dir: str, glob: str = "*.parquet", max_files: int = 1000) -> DataFrame:
+def edit_stream(spark: SparkSession, source_dir: str, glob: str = "*.parquet", max_files: int = 1000, schema=EDIT_SCHEMA) -> DataFrame:
     """Edit records as a stream, at most `max_files` files per trigger. `glob` names files in
     `source_dir` or folders of part files; if nothing matches, that is an error."""
     path = table_glob(source_dir, glob)
-    spark.read.schema(EDIT_SCHEMA).parquet(path)  # a stream would wait for files instead
-    return spark.readStream.schema(EDIT_SCHEMA).option("maxFilesPerTrigger", max_files).parquet(path)
+    spark.read.schema(schema).parquet(path)  # a stream would wait for files instead
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(path)
 
 
 def file_stream(spark: SparkSession, path: str, schema) -> DataFrame:
@@ -86,52 +89,21 @@ def append_to(df: DataFrame, path: str, checkpoint: str, partition_by=None, avai
 
 # -- windowed and running counts -------------------------------------------------------------
 
-def pair_window_counts(df: DataFrame, channel: str = "#en.wikipedia", size: str = "300 seconds",
-                       watermark: str = "1 hour") -> DataFrame:
-    """Streaming count per (300 s tumbling window of record time, editor, page). The watermark
-    lets Spark drop a window's state once it has closed."""
-    rows = df.where((F.col("channel") == channel) & F.col("username").isNotNull() & F.col("wikipage").isNotNull())
-    timed = rows.withColumn("event_time", F.timestamp_millis("rowtime")).withWatermark("event_time", watermark)
-    counts = timed.groupBy(F.window("event_time", size), "username", "wikipage").count()
-    return counts.select(
-        F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
-        "username", "wikipage", "count",
-    )
-
-
-def pair_changelog_writer(changelog_path: str, clean_path: str, min_count: int = 2):
-    """foreachBatch writer: every updated group goes to the changelog, with a NULL count
-    (tombstone) while below `min_count`; the cleaned output drops tombstones."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        log = batch.withColumn("count", F.when(F.col("count") >= min_count, F.col("count")))
-        log.persist()
-        write_batch(log, batch_id, changelog_path)
-        write_batch(log.where(F.col("count").isNotNull()), batch_id, clean_path)
-        log.unpersist()
-
-    return write
-
-
-def run_pair_counts(stream: DataFrame, changelog_path: str, clean_path: str, checkpoint: str, available_now=True):
-    counts = pair_window_counts(stream)
-    w = counts.writeStream.outputMode("update").foreachBatch(pair_changelog_writer(changelog_path, clean_path))
-    return drain(w, checkpoint, available_now)
-
-
-PAIR_KEYS = ["window_start", "username", "wikipage"]
+def run_pair_counts(stream: DataFrame, changelog_path: str, clean_path: str, state_path: str, checkpoint: str, available_now=True):
+    """Windowed counts per editor and page as a changelog with tombstones, and a cleaned output without."""
+    return run_foreach(stream, revise_counts(changelog_path, clean_path, state_path), checkpoint, available_now)
 
 
 def pair_counts_result(spark: SparkSession, changelog_path: str) -> DataFrame:
     """Final windowed counts above the threshold: the last changelog record per group."""
     log = read_batches(spark, changelog_path)
-    last = final_state(log, PAIR_KEYS, ["window_end", "count"])
+    last = final_state(log, KEYS, ["window_end", "count"])
     return last.where(F.col("count").isNotNull()).select("window_start", "window_end", "username", "wikipage", "count")
 
 
 def clean_result(spark: SparkSession, clean_path: str) -> DataFrame:
     """The cleaned stream's final state: per group the last non-NULL count."""
-    return final_state(read_batches(spark, clean_path), PAIR_KEYS, ["count"]).select(*PAIR_KEYS, "count")
+    return final_state(read_batches(spark, clean_path), KEYS, ["count"]).select(*KEYS, "count")
 
 
 def run_channel_counts(stream: DataFrame, changelog_path: str, checkpoint: str, available_now=True):
@@ -168,7 +140,7 @@ def validation_writer(valid_path: str, quarantine_path: str):
 def diff_id(url) -> "F.Column":
     """Digits after 'diff=' up to the next '&' (or the end), as bigint; NULL when not digits."""
     raw = F.regexp_extract(url, r"diff=([^&]*)", 1)
-    return F.when(raw.rlike("^[0-9]+$"), raw.try_cast("bigint"))
+    return F.when(raw.rlike(r"^[0-9]+\z"), raw.try_cast("bigint"))
 
 
 def error_log_writer(main_path: str, error_path: str):
@@ -215,7 +187,8 @@ class EditFeed:
                   self.ckpt("national"))
 
     def run_pairs(self):
-        run_pair_counts(self.source(), self.path("pair_changelog"), self.path("pair_clean"), self.ckpt("pairs"))
+        run_pair_counts(self.source(), self.path("pair_changelog"), self.path("pair_clean"), self.path("pair_state"),
+                        self.ckpt("pairs"))
 
     def run_channels(self):
         run_channel_counts(self.source(), self.path("channel_changelog"), self.ckpt("channels"))
