@@ -18,7 +18,7 @@ def burst_alerts(counts: DataFrame, least: int = 3, span: dt.timedelta = dt.time
 
     `counts` has one row per district, offense_code and time `at`, with n offences. Whether a time raises an
     alert depends on the alert before, so each group is read in order of time; only the times of the last
-    `span` are held in memory."""
+    `span` are held in memory. Rows without a time are ignored."""
     keys = ["district", "offense_code"]
 
     def watch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -39,7 +39,7 @@ def burst_alerts(counts: DataFrame, least: int = 3, span: dt.timedelta = dt.time
             if alerts:
                 yield pd.DataFrame(alerts, columns=[*keys, "alert_at", "offences"])
 
-    ordered = counts.select(*keys, "at", "n").repartition(*keys).sortWithinPartitions(*keys, "at")
+    ordered = counts.where("at is not null").select(*keys, "at", "n").repartition(*keys).sortWithinPartitions(*keys, "at")
     return ordered.mapInPandas(watch, "district string, offense_code int, alert_at timestamp_ntz, offences bigint")
 
 

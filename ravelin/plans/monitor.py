@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from ravelin.functions import epoch_ms_bucket, strip_whitespace
 from ravelin.operators.hierarchy import fewest_steps
 from ravelin.session import read_table
+from ravelin.sources.json_records import END
 
 RECORD_SCHEMA = T.StructType([
     T.StructField("topic", T.StringType()),
@@ -32,12 +33,14 @@ def parse_monitor_lines(lines: DataFrame, line_col: str = "line", keep_line: boo
     fields = F.split(strip_whitespace(F.col(line_col)), "\t", -1)
     staged = lines.select(fields.alias("f"), F.col(line_col).alias("line")).where(F.size("f") == 5)
     body = F.get(F.col("f"), 4)
+    # An end mark behind the object shows that nothing else follows it.
+    closed = F.concat(F.lit("["), body, F.lit(f',{{"topic":"{END}"}}]'))
     parsed = staged.select(
         "line",
         F.get(F.col("f"), 0).alias("log_time"),
-        F.from_json(body, RECORD_SCHEMA).alias("r"),
+        F.from_json(closed, T.ArrayType(RECORD_SCHEMA)).alias("both"),
         body.alias("body"),
-    ).where(F.col("r").isNotNull() & F.col("body").startswith("{"))
+    ).where((F.size("both") == 2) & (F.col("both")[1]["topic"] == END) & F.col("body").startswith("{")).withColumn("r", F.col("both")[0])
     log_ms = F.unix_millis(
         F.try_to_timestamp(F.concat(F.col("log_time"), F.lit(" +0000")), F.lit("yyyy-MM-dd HH:mm:ss,SSS Z"))
     )

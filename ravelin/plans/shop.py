@@ -6,6 +6,8 @@ most reports first keep the latest extract's version of each id.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -335,9 +337,17 @@ def product_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_line_sample(spark: SparkSession, data_dir: str, fraction: float = 0.01, seed: int = 20240) -> DataFrame:
-    """Random sample with replacement: each row repeated k ~ Poisson(fraction) times."""
-    rows = read_table(spark, data_dir, "purchases").select("id", "order_id", "product_id", "price", "amount")
-    return rows.sample(withReplacement=True, fraction=fraction, seed=seed)
+    """Random sample with replacement: each row repeated k ~ Poisson(fraction) times. k comes from a hash of the row
+    and the seed, so it does not depend on how the files are read."""
+    lines = read_table(spark, data_dir, "purchases")
+    chance = F.pmod(F.xxhash64(F.lit(seed), *lines.columns), F.lit(1 << 53)) / F.lit(float(1 << 53))
+    terms, limits = [math.exp(-fraction)], []
+    while terms[-1] > 2.0 ** -54 or len(terms) <= fraction:
+        limits.append(math.fsum(terms))  # the share of rows repeated fewer times than the next number
+        terms.append(terms[-1] * fraction / len(terms))
+    copies = sum(((chance >= limit).cast("int") for limit in limits), F.lit(0))
+    sampled = lines.withColumn("copies", copies).where("copies > 0")
+    return sampled.withColumn("copy", F.explode(F.array_repeat(F.lit(1), F.col("copies")))).select("id", "order_id", "product_id", "price", "amount")
 
 
 def top_revenue_lines(spark: SparkSession, data_dir: str, k: int = 25) -> DataFrame:

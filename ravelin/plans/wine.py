@@ -72,9 +72,9 @@ def wine_review_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return records
 
 
-def wine_review_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw lines that are not single JSON objects."""
-    return decode_reviews(read_table(spark, data_dir, "wine_reviews_raw"))[1]
+def wine_json_key_census(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every key of the reviews at any depth, with the types that it takes and the lines that hold it."""
+    return jr.key_census(read_table(spark, data_dir, "wine_reviews_raw"))
 
 
 def wine_review_render(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@ from collections import defaultdict
 
 import pytest
 
-from ravelin.plans.bursts import incident_burst_alerts
+from ravelin.plans.bursts import burst_alerts, incident_burst_alerts
 from ravelin.session import read_table
 
 WEEK = dt.timedelta(days=7)
@@ -27,3 +27,9 @@ def test_alerts_equal_a_plain_walk_over_all_times(spark, request, folder):
                 expected.append((*group, t, near))
     assert expected
     assert sorted(map(tuple, incident_burst_alerts(spark, folder).collect())) == sorted(expected)
+
+
+def test_rows_without_a_time_are_ignored(spark):
+    rows = [("A", 1, None, 5), ("A", 1, dt.datetime(2025, 1, 1), 1), ("A", 1, dt.datetime(2025, 3, 1), 2), ("A", 1, dt.datetime(2025, 3, 2), 1)]
+    counts = spark.createDataFrame(rows, "district string, offense_code int, at timestamp_ntz, n bigint")
+    assert [tuple(r) for r in burst_alerts(counts).collect()] == [("A", 1, dt.datetime(2025, 3, 2), 3)]
