@@ -255,3 +255,17 @@ LOG_REPLAY_FROM_OFFSET_SQL = _PARSED.format(src="monitor_log") + """
 SELECT "partition", "offset", "timestamp" FROM
   (SELECT *, row_number() OVER (PARTITION BY "partition" ORDER BY "offset" DESC) AS rk FROM r) WHERE rk <= 1000
 """
+
+LATE_READ_ALERTS_SQL = _PARSED.format(src="monitor_log") + """
+, used AS (SELECT * FROM rec WHERE topic IS NOT NULL AND "partition" IS NOT NULL AND "offset" IS NOT NULL AND log_ms IS NOT NULL
+           AND CASE clientType WHEN 'PRODUCER' THEN ts IS NOT NULL WHEN 'CONSUMER' THEN "group" IS NOT NULL END),
+readers AS (SELECT DISTINCT topic, "group" FROM used WHERE clientType = 'CONSUMER'),
+written AS (SELECT topic, "partition", "offset", min(ts) AS ts FROM used WHERE clientType = 'PRODUCER' GROUP BY ALL),
+newest AS (SELECT max(log_ms) AS ms FROM used)
+SELECT r."group", w.topic, make_timestamp((w.ts - w.ts % 60000) * 1000) AS minute, count(*) AS unread
+FROM written w JOIN readers r USING (topic) CROSS JOIN newest
+WHERE w.ts + 10000 < newest.ms AND NOT EXISTS (
+  SELECT 1 FROM used c WHERE c.clientType = 'CONSUMER' AND c."group" = r."group" AND c.topic = w.topic
+    AND c."partition" = w."partition" AND c."offset" = w."offset" AND c.log_ms <= w.ts + 10000)
+GROUP BY ALL
+"""

@@ -57,3 +57,10 @@ def final_state(changelog: DataFrame, keys: list[str], values: list[str]) -> Dat
     """The latest record per key of a batch-keyed changelog (max batch id wins)."""
     picked = changelog.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
     return picked.select(*keys, *[F.col("_v")[v].alias(v) for v in values])
+
+
+def state_before(spark: SparkSession, path: str, batch_id: int, schema: str) -> DataFrame:
+    """The state that the batch before left at `path` by `write_batch`, empty for the first."""
+    if batch_id == 0:
+        return spark.createDataFrame([], schema)
+    return read_batches(spark, path, schema).where(F.col("batch_id") == batch_id - 1).drop("batch_id")

@@ -12,10 +12,10 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ravelin.streaming.common import final_state, read_batches, write_batch
+from ravelin.streaming.common import final_state, read_batches, state_before, write_batch
 
 CHANNEL = "#en.wikipedia"
 WINDOW_MS, DELAY_MS = 300_000, 3_600_000
@@ -31,13 +31,6 @@ def paired_edits(edits: DataFrame) -> DataFrame:
     return rows.withColumns({"window_start": F.timestamp_millis(start), "window_end": F.timestamp_millis(start + WINDOW_MS)})
 
 
-def _state_before(spark: SparkSession, path: str, batch_id: int, schema: str) -> DataFrame:
-    """The state that the batch before left, empty for the first."""
-    if batch_id == 0:
-        return spark.createDataFrame([], schema)
-    return read_batches(spark, path, schema).where(F.col("batch_id") == batch_id - 1).drop("batch_id")
-
-
 def _added(counted: DataFrame, before: DataFrame) -> DataFrame:
     """Totals per group after new counts, with whether a group has any."""
     both = counted.withColumn("touched", F.lit(True)).unionByName(before.select(*_GROUP, "total").withColumn("touched", F.lit(False)))
@@ -53,10 +46,10 @@ def revise_counts(changelog_path: str, clean_path: str, state_path: str, min_cou
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        mark = _state_before(spark, f"{state_path}/mark", batch_id, "newest bigint").first()
+        mark = state_before(spark, f"{state_path}/mark", batch_id, "newest bigint").first()
         closed_until = mark and F.timestamp_millis(F.lit(mark.newest - DELAY_MS))
         counted = paired_edits(batch).groupBy(*_GROUP).agg(F.count("*").alias("total")).persist()
-        before = _state_before(spark, f"{state_path}/open", batch_id, _STATE)
+        before = state_before(spark, f"{state_path}/open", batch_id, _STATE)
         if mark:
             late = counted.where(F.col("window_end") <= closed_until)
             first, last = late.agg(F.min("window_start"), F.max("window_start")).first()
@@ -93,7 +86,7 @@ def keep_late_rows(counts_path: str, late_path: str, state_path: str) -> Callabl
     def write(batch: DataFrame, batch_id: int) -> None:
         spark, own = batch.sparkSession, batch.columns
         kind = dict(batch.dtypes)["delivered_at"]
-        marks = _state_before(spark, f"{state_path}/marks", batch_id, f"delivered_at {kind}, newest bigint")
+        marks = state_before(spark, f"{state_path}/marks", batch_id, f"delivered_at {kind}, newest bigint")
         limits = _with_limits(marks.unionByName(batch.groupBy("delivered_at").agg(F.max("rowtime").alias("newest")))).persist()
         last = limits.orderBy(F.col("delivered_at").desc_nulls_last()).limit(1)
 
@@ -101,7 +94,7 @@ def keep_late_rows(counts_path: str, late_path: str, state_path: str) -> Callabl
         late = F.coalesce(F.col("window_end") <= F.timestamp_millis("closed_until"), F.lit(False))
         write_batch(rows.where(late).select(*own), batch_id, late_path)
         counted = rows.where(~late).groupBy(*_GROUP).agg(F.count("*").alias("total"))
-        totals = _added(counted, _state_before(spark, f"{state_path}/open", batch_id, _STATE)).persist()
+        totals = _added(counted, state_before(spark, f"{state_path}/open", batch_id, _STATE)).persist()
         write_batch(totals.where("touched").drop("touched"), batch_id, counts_path)
 
         closed = totals.join(last.select("closed_until"), F.col("window_end") <= F.timestamp_millis("closed_until"), "left_anti")
