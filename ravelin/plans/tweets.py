@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ravelin.models import text
-from ravelin.session import read_table, run_dir
+from ravelin.session import has_files, read_table, run_dir
+from ravelin.streaming.tweets import run_sliding_counts, score_stream, scoring_report
 
 
 def labelled(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,6 +60,18 @@ def tweet_model_rescore(spark: SparkSession, data_dir: str) -> DataFrame:
     return text.score(reloaded, posts).select("id", "prediction", "probability_1")
 
 
+def deploy_scoring(spark: SparkSession, posts: DataFrame, incoming: str, root: str, seed: int = 42) -> DataFrame:
+    """Train and save the forest on `posts`, score the files of posts under `<incoming>/week=<Monday>` as a stream, and
+    count the predictions of the last ten seconds. Returns one row per file, with the running total.
+
+    A second call with the same `root` uses the saved model and scores files that are new."""
+    if not has_files(spark, f"{root}/model"):
+        text.save(text.fit(posts, text.forest(seed)), f"{root}/model")
+    score_stream(spark, incoming, f"{root}/model", f"{root}/scored", f"{root}/report", f"{root}/checkpoints/scoring", label="week")
+    run_sliding_counts(spark, f"{root}/scored", f"{root}/sliding", f"{root}/checkpoints/sliding")
+    return scoring_report(spark, f"{root}/report").select(F.col("label").alias("week"), "posts", "running_total", "positive")
+
+
 TWEET_LABEL_BALANCE_SQL = """
 SELECT CASE WHEN target = 4 THEN 1 ELSE 0 END AS label, count(*) AS rows FROM tweets_labelled GROUP BY 1
 """

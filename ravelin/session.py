@@ -45,3 +45,9 @@ def run_database(spark: SparkSession, label: str) -> str:
     name = f"{label}_{uuid.uuid4().hex[:10]}"
     spark.sql(f"CREATE DATABASE {name} LOCATION '{run_dir(spark, label)}'")
     return name
+
+
+def has_files(spark: SparkSession, path: str) -> bool:
+    """Whether anything lies at `path`, in any file system that Spark reads."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)

@@ -2,35 +2,49 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ravelin.models import text
-from ravelin.streaming.common import drain, final_state, read_batches, write_batch
+from ravelin.streaming.common import drain, final_state, read_batches, state_before, write_batch
 
+_REPORT = "label date, posts bigint, positive bigint, running_total bigint"
 
-def post_stream(spark: SparkSession, json_dir: str, max_files: int = 1) -> DataFrame:
-    """JSON-lines files of {"tweet": ...} read as a stream, one file per trigger."""
-    return spark.readStream.schema("tweet string").option("maxFilesPerTrigger", max_files).json(json_dir)
 
+def post_stream(spark: SparkSession, json_dir: str, max_files: int = 1, label: str | None = None) -> DataFrame:
+    """JSON-lines files of {"tweet": ...} read as a stream, one file per trigger. With `label` the files lie in
+    folders `<label>=<date>`, and that date is a column."""
+    schema = "tweet string" if label is None else f"tweet string, {label} date"
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).json(json_dir)
 
-def scored_writer(out_path: str):
-    """foreachBatch writer: stamp the batch once with its scoring time and store it under its
-    batch id, so a replayed batch replaces itself."""
+
+def scored_writer(out_path: str, report_path: str, label: str | None = None):
+    """foreachBatch writer: stamp the batch once with its scoring time, keep its rows, and report how many there
+    were, in the batch and so far.
+
+    The rows are counted while they are written. Rows and reports are stored by batch id, so a batch that is
+    tried again replaces itself and the total goes on after a restart."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.withColumn("scored_at", F.current_timestamp()), batch_id, out_path)
+        spark, counted = batch.sparkSession, Observation()
+        named = F.max(label) if label else F.lit(None).cast("date")
+        watched = batch.withColumn("scored_at", F.current_timestamp()).observe(counted, F.count(F.lit(1)).alias("posts"), F.count_if(F.col("prediction") == 1).alias("positive"), named.alias("label"))
+        write_batch(watched.drop(label) if label else watched, batch_id, out_path)
+        found = counted.get
+        before = state_before(spark, report_path, batch_id, _REPORT).first()
+        total = found["posts"] + (before.running_total if before else 0)
+        write_batch(spark.createDataFrame([(found["label"], found["posts"], found["positive"], total)], _REPORT), batch_id, report_path)
 
     return write
 
 
-def score_stream(spark: SparkSession, json_dir: str, model_path: str, out_path: str, checkpoint: str,
-                 available_now: bool = True):
-    """Score arriving posts with the saved model; keep every scored row."""
+def score_stream(spark: SparkSession, json_dir: str, model_path: str, out_path: str, report_path: str, checkpoint: str,
+                 available_now: bool = True, label: str | None = None):
+    """Score arriving posts with the saved model; keep every scored row and report the running total."""
     model = text.load(model_path)
-    scored = text.score(model, post_stream(spark, json_dir)).select(
-        "tweet", "prediction", F.col("probability_1").alias("clean_probability"))
-    return drain(scored.writeStream.foreachBatch(scored_writer(out_path)), checkpoint, available_now)
+    scored = text.score(model, post_stream(spark, json_dir, label=label)).select(
+        "tweet", "prediction", F.col("probability_1").alias("clean_probability"), *([label] if label else []))
+    return drain(scored.writeStream.foreachBatch(scored_writer(out_path, report_path, label)), checkpoint, available_now)
 
 
 def scored_rows(spark: SparkSession, out_path: str) -> DataFrame:
@@ -38,10 +52,9 @@ def scored_rows(spark: SparkSession, out_path: str) -> DataFrame:
     return read_batches(spark, out_path).select("tweet", "prediction", "clean_probability", "scored_at")
 
 
-def running_total(spark: SparkSession, out_path: str) -> DataFrame:
-    """Rows scored so far, per batch and cumulative."""
-    per = read_batches(spark, out_path).groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows"))
-    return per.withColumn("total_rows", F.sum("rows").over(Window.orderBy("batch_id")))
+def scoring_report(spark: SparkSession, report_path: str) -> DataFrame:
+    """Per batch: its label, rows, rows of class 1, and the rows scored up to and including it."""
+    return read_batches(spark, report_path, _REPORT)
 
 
 def sliding_counts_stream(scored: DataFrame, size: str = "10 seconds", slide: str = "5 seconds",
