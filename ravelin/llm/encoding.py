@@ -73,8 +73,8 @@ class _Words(dict):
 
 
 class TextEncoder:
-    """Encodes texts exactly as `Tokenizer.encode(text, add_special_tokens=False)` does, with the
-    strings of special tokens read as ordinary text.
+    """Encodes texts exactly as `Tokenizer.encode(text, add_special_tokens=False)` does. Texts that hold the
+    string of an added token, such as an end mark, go to the tokenizer whole.
 
     `remember` bounds the number of cached words and with it the memory of a worker.
     """
@@ -83,15 +83,18 @@ class TextEncoder:
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_file(tokenizer_file)
-        tokenizer.encode_special_tokens = True
         small = tokenizer.get_vocab_size() <= 0x10000
         self.tokenizer, self.remember, self.dtype = tokenizer, remember, np.dtype("<u2" if small else "<u4")
         self._words = _Words(tokenizer, "H" if small else "I")
+        added = tokenizer.get_added_tokens_decoder().values()
+        self._added = re.compile("|".join(re.escape(t.content) for t in added), re.IGNORECASE) if added else None
 
     def encode(self, text: str) -> np.ndarray:
         """Token ids of one text, in the smallest unsigned type that holds the vocabulary."""
         if not text:
             return np.empty(0, self.dtype)
+        if self._added and self._added.search(text):
+            return np.frombuffer(self._words.whole(text), self.dtype)
         if _RUN_OF_BLANKS.search(text) or text[0].isspace() or text[-1].isspace():
             first, *units = _CUT.split(text)
             units = [u[1:] if u[0] == " " else u for u in units]

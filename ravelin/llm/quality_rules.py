@@ -25,22 +25,20 @@ def _with_repeated_words(df: DataFrame, words: str, out: str) -> DataFrame:
     """Add the number of words in windows of eight that occur twice or more in the array column `words`.
 
     Every array that a lambda looks into is a column of its own, so that it is computed once per row."""
-    hashes, packed, places = unused(df, "window_hashes", "packed_hashes", "places")
+    hashes, placed, places = unused(df, "window_hashes", "placed_hashes", "places")
     get, h = F.get, F.col(hashes)
     df = df.withColumn(hashes, F.transform(words, lambda w: F.xxhash64(w)))
     for step in (1, 2, 4):  # hashes of two, four and eight words in a row
         first = F.slice(h, 1, F.greatest(F.size(h) - step, F.lit(0)))
         df = df.withColumn(hashes, F.transform(first, lambda x, i: F.xxhash64(x, get(h, i + step))))
-    # Few texts repeat a window; counting distinct hashes spares the others the rest. Hashes are sorted
-    # with their place in the low bits, which leaves equal ones next to each other.
-    low = F.call_function("shiftleft", F.lit(1).cast("long"), F.length(F.bin(F.size(h)))) - 1
-    none, high = F.array().cast("array<bigint>"), F.bitwise_not(low)
-    with_place = F.transform(h, lambda x, i: x.bitwiseAND(high).bitwiseOR(i.cast("long")))
-    df = df.withColumn(packed, F.when(F.size(F.array_distinct(h)) < F.size(h), F.sort_array(with_place)).otherwise(none))
-    p = F.col(packed)
-    same = lambda x, i: F.coalesce(x.bitwiseXOR(get(p, i)).bitwiseAND(high) == 0, F.lit(False))
+    # Few texts repeat a window; counting distinct hashes spares the others the rest. Hashes are sorted with
+    # their places, which leaves equal ones next to each other.
+    with_place = F.transform(h, lambda x, i: F.struct(x.alias("hash"), i.alias("place")))
+    df = df.withColumn(placed, F.when(F.size(F.array_distinct(h)) < F.size(h), F.sort_array(with_place)).otherwise(F.array().cast("array<struct<hash: bigint, place: int>>")))
+    p = F.col(placed)
+    same = lambda x, i: F.coalesce(x["hash"] == get(p, i)["hash"], F.lit(False))
     repeated = F.filter(p, lambda x, i: same(x, i - 1) | same(x, i + 1))
-    df = df.withColumn(places, F.sort_array(F.transform(repeated, lambda x: x.bitwiseAND(low))))
+    df = df.withColumn(places, F.sort_array(F.transform(repeated, lambda x: x["place"])))
     # Sorted by place, each window adds the words up to the next one, eight at most.
     gaps = F.transform(places, lambda x, i: F.least(F.lit(_WINDOW), F.coalesce(get(places, i + 1) - x, F.lit(_WINDOW))))
     return df.withColumn(out, F.aggregate(gaps, F.lit(0).cast("long"), lambda total, gap: total + gap))
@@ -81,19 +79,26 @@ def prose_rules(text_column: str = "text") -> dict[str, Column]:
     }
 
 
-def by_rejection_per_cost(sample: DataFrame, rules: Mapping[str, Column]) -> list[str]:
-    """Names of `rules`, those first that reject most rows of `sample` per second of testing."""
-    rates = {}
-    sample = sample.persist()
+def by_rejection_per_cost(sample: DataFrame, rules: Mapping[str, Column], times: int = 10) -> list[str]:
+    """Names of `rules`, those first that reject most rows of `sample` per second of testing.
+
+    Every row is tested `times` times, and the time of a job without a rule is taken off, so that the cost is that
+    of the rule and not that of starting a job."""
+    turn, = unused(sample, "turn")
+    sample = sample.withColumn(turn, F.explode(F.sequence(F.lit(1), F.lit(times)))).persist()
+
+    def timed(rule: Column) -> tuple[int, float]:
+        began = time.perf_counter()
+        rejected = sample.agg(F.count_if(~rule)).first()[0]
+        return rejected, time.perf_counter() - began
+
     try:
-        sample.count()
-        for name, rule in rules.items():
-            began = time.perf_counter()
-            rejected = sample.agg(F.count_if(~rule)).first()[0]
-            rates[name] = rejected / (time.perf_counter() - began)
+        timed(F.col(turn) > 0)  # fills the cache
+        idle = min(timed(F.col(turn) > 0)[1] for _ in range(2))
+        found = {name: timed(rule) for name, rule in rules.items()}
     finally:
         sample.unpersist()
-    return sorted(rates, key=rates.get, reverse=True)
+    return sorted(rules, key=lambda name: found[name][0] / max(found[name][1] - idle, 1e-3), reverse=True)
 
 
 def passes_all(rules: Mapping[str, Column], order: list[str]) -> Column:
@@ -108,12 +113,13 @@ def judge_quality(docs: DataFrame, text_column: str = "text", min_words: int = 2
     """Add `text_statistics`, base_failed and kept to `docs`.
 
     base_failed: fewer than `min_words` words, or over `max_repeat_percent` of them in repeated windows.
-    kept: not base_failed, and all `prose_rules` met. `sample_rows` bounds the rows on which the rules are
-    timed; they set the order of testing and never its outcome. Columns of `docs` with one of the added
+    kept: not base_failed, and all `prose_rules` met. `sample_rows` bounds the rows on which the rules are timed,
+    which come from the first partitions; they set the order of testing and never its outcome. Columns of `docs` with one of the added
     names are replaced. Null and empty texts fail for want of words; an empty table stays empty.
     """
-    own = text_statistics(docs.drop("base_failed", "kept"), text_column)
-    rules = prose_rules(text_column)
-    order = by_rejection_per_cost(own.limit(sample_rows), rules)
+    docs, rules = docs.drop("base_failed", "kept"), prose_rules(text_column)
+    own = text_statistics(docs, text_column)
+    # One task reads on until it has enough rows; a plain limit would take that many of every partition.
+    order = by_rejection_per_cost(text_statistics(docs.coalesce(1).limit(sample_rows), text_column), rules)
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
     return own.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & passes_all(rules, order))

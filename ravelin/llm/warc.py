@@ -12,8 +12,10 @@ import base64
 import gzip
 import hashlib
 import io
+import itertools
 import uuid
 from collections.abc import Iterator
+from datetime import datetime, timezone
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -53,16 +55,18 @@ def dechunked(body: bytes) -> bytes:
 
 def _record(kind: str, record_id: str, headers: dict[str, object], block: bytes) -> bytes:
     """One record as a gzip member of its own, so that a reader can start at any record."""
-    lines = {"WARC-Type": kind, "WARC-Record-ID": f"<{record_id}>", **headers, "Content-Length": len(block)}
+    lines = {"WARC-Type": kind, "WARC-Record-ID": f"<{record_id}>", **headers, "Content-Type": "application/http; msgtype=response", "Content-Length": len(block)}
     head = "".join(f"{k}: {v}\r\n" for k, v in lines.items())
     return gzip.compress(b"WARC/1.1\r\n" + head.encode() + b"\r\n" + block + b"\r\n\r\n", 4, mtime=0)
 
 
-def _page_records(page_id: int, url: str, payload: bytes, refers_to: int | None, segment_bytes: int, chunk_bytes: int) -> Iterator[bytes]:
-    own, common = f"{_PAGE}{page_id}", {"WARC-Target-URI": " ".join(url.split()), "WARC-Payload-Digest": f"sha1:{payload_digest(payload)}"}
+def _page_records(page_id: int, url: str, payload: bytes, refers_to: int | None, date: str, segment_bytes: int, chunk_bytes: int) -> Iterator[bytes]:
+    # The digest in a record id keeps rows of one page with different payloads apart, and a revisit knows it as well.
+    digest, dated = payload_digest(payload), {"WARC-Date": date}
+    own, common = f"{_PAGE}{page_id}:{digest}", {**dated, "WARC-Target-URI": " ".join(url.split()), "WARC-Payload-Digest": f"sha1:{digest}"}
     if refers_to is not None:
         http = b"HTTP/1.1 200 OK\r\nContent-Length: %d\r\n\r\n" % len(payload)
-        yield _record("revisit", own, common | {"WARC-Refers-To": f"<{_PAGE}{refers_to}>", "WARC-Profile": "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"}, http)
+        yield _record("revisit", own, common | {"WARC-Refers-To": f"<{_PAGE}{refers_to}:{digest}>", "WARC-Profile": "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"}, http)
         return
     message = b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n" + chunked(payload, chunk_bytes)
     if len(message) <= segment_bytes:
@@ -74,7 +78,7 @@ def _page_records(page_id: int, url: str, payload: bytes, refers_to: int | None,
             headers["WARC-Segment-Origin-ID"] = f"<{own}>"
         if at + segment_bytes >= len(message):
             headers["WARC-Segment-Total-Length"] = len(message)
-        yield _record("response" if number == 1 else "continuation", own if number == 1 else f"{own}:{number}", (common if number == 1 else {}) | headers, block)
+        yield _record("response" if number == 1 else "continuation", own if number == 1 else f"{own}:{number}", (common if number == 1 else dated) | headers, block)
 
 
 def payload_keepers(pages: DataFrame, min_bytes: int = 0) -> DataFrame:
@@ -84,15 +88,17 @@ def payload_keepers(pages: DataFrame, min_bytes: int = 0) -> DataFrame:
     return shared.where("pages > 1").drop("pages")
 
 
-def write_warc(pages: DataFrame, path: str, min_bytes: int = 0, segment_bytes: int = 65_536, chunk_bytes: int = 8_192) -> None:
+def write_warc(pages: DataFrame, path: str, min_bytes: int = 0, segment_bytes: int = 65_536, chunk_bytes: int = 8_192, date: datetime | None = None) -> None:
     """Write one record per row of `pages` (page_id, url, html) to gzipped archives under `path`.
 
     The payload is the html in UTF-8; a null html is an empty payload and a null url an empty target.
     Of pages with equal payloads of at least `min_bytes` the one with the largest page_id becomes the
     response and the others revisit it; repeated rows of one page_id all become responses. Rows without
-    a page_id have no record id and raise an error. Other columns are ignored. `path` is a URI that all
+    a page_id have no record id and raise an error. Records carry `date` (UTC; the time of the call by default). Other
+    columns are ignored. `path` is a URI that all
     executors reach; the table `archives` in it lists the files of finished tasks.
     """
+    stamp = (date or datetime.now(timezone.utc)).strftime("%Y-%m-%dT%H:%M:%SZ")
     own = pages.select(F.col("page_id").cast("long"), F.coalesce("url", F.lit("")).alias("url"), F.coalesce("html", F.lit("")).alias("html"))
     own = own.select("*", F.sha1("html").alias("digest"), F.octet_length("html").alias("bytes"))
     marked = own.join(payload_keepers(own.drop("url", "html"), min_bytes), ["digest", "bytes"], "left")
@@ -107,7 +113,7 @@ def write_warc(pages: DataFrame, path: str, min_bytes: int = 0, segment_bytes: i
                 for page_id, url, html, refers_to in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                     if page_id is None:
                         raise ValueError("a page without page_id has no record id")
-                    for record in _page_records(page_id, url, html.encode(), refers_to, segment_bytes, chunk_bytes):
+                    for record in _page_records(page_id, url, html.encode(), refers_to, stamp, segment_bytes, chunk_bytes):
                         out.write(record)
                         records += 1
         if records:
@@ -188,9 +194,10 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _joined(segments: DataFrame) -> DataFrame:
-    """Payloads of segmented records. A group is one record, so its size is that of one page."""
+    """Payloads of segmented records. A group is one record, so its size is that of one page. Of a record that stands in
+    the archives several times each segment is kept once, and the payload comes as often as the first one does."""
     pieces = segments.groupBy("origin_id").agg(
-        F.array_sort(F.collect_list(F.struct("segment", "block"))).alias("pieces"), F.max("total_length").alias("total_length"),
+        F.array_sort(F.collect_set(F.struct("segment", "block"))).alias("pieces"), F.max("total_length").alias("total_length"), F.count_if(F.col("segment") == 1).alias("copies"),
         *[F.max(F.when(F.col("segment") == 1, F.col(c))).alias(c) for c in ("type", "refers_to", "digest")])
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -199,7 +206,8 @@ def _joined(segments: DataFrame) -> DataFrame:
                 block = b"".join(p["block"] for p in row["pieces"])
                 if [p["segment"] for p in row["pieces"]] != list(range(1, len(row["pieces"]) + 1)) or len(block) != row["total_length"]:
                     raise ValueError(f"segments of {row['origin_id']} are missing or repeated")
-                yield _payload_row(row["origin_id"], row["type"], row["refers_to"], row["digest"], block)
+                payload = _payload_row(row["origin_id"], row["type"], row["refers_to"], row["digest"], block)
+                yield from itertools.repeat(payload, row["copies"])
         return _batches(rows(), _arrow_schema(_PAYLOAD))
 
     return pieces.mapInArrow(join, _PAYLOAD)
@@ -207,4 +215,4 @@ def _joined(segments: DataFrame) -> DataFrame:
 
 def page_id_of(record_id) -> Column:
     """The page_id that a record id stands for."""
-    return F.substring_index(record_id, ":", -1).cast("long")
+    return F.split_part(record_id, F.lit(":"), F.lit(3)).cast("long")

@@ -45,3 +45,10 @@ def test_order_and_short_circuit(spark):
     # The second rule would fail on the rows that the first rejects.
     strict = {"first": F.col("id") < 5, "second": F.when(F.col("id") >= 5, F.raise_error(F.lit("tested")).cast("boolean")).otherwise(True)}
     assert rows.where(passes_all(strict, ["first", "second"])).count() == 5
+
+
+def test_very_long_text_is_exact(spark):
+    made = random.Random(6)
+    words = [str(made.randrange(10**5)) for _ in range(1_500_000)]
+    text = " ".join(words + words[70:80])
+    assert by_id(text_statistics(documents(spark, [text])))[1].n_repeat_words == plain(text)[-1] >= 20

@@ -26,7 +26,6 @@ def tokenizer_file(name):
 
 def expected(name, text):
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
-    tokenizer.encode_special_tokens = True
     return [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
 
 

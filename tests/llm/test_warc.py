@@ -51,3 +51,23 @@ def test_no_pages_and_no_id(spark):
     assert archived(spark, []) == {}
     with pytest.raises(Exception, match="no record id"):
         write_warc(spark.createDataFrame([(None, "u", "h")], "page_id long, url string, html string").where(F.lit(True)), run_dir(spark, "warc"))
+
+
+def test_repeated_rows_of_long_pages(spark):
+    long, other = "é" * 40_000, "y" * 70_000
+    rows = [(1, long), (1, long), (1, other), (2, "short"), (2, "short"), (3, other), (3, None)]
+    path = run_dir(spark, "warc")
+    write_warc(spark.createDataFrame(rows, "page_id long, html string").selectExpr("*", "'u' as url").repartition(3), path)
+    got = read_warc(spark, path).select(page_id_of("record_id"), "record_type", page_id_of("refers_to"), F.decode("payload", "utf-8")).collect()
+    whole = [(1, "response", None, long)] * 2 + [(1, "revisit", 3, None)] + [(2, "response", None, "short")] * 2 + [(3, "response", None, other), (3, "response", None, "")]
+    assert sorted(map(tuple, got), key=str) == sorted(whole, key=str)
+
+
+def test_every_record_has_a_date_and_a_type(spark, tmp_path):
+    import datetime
+    import gzip
+
+    rows = spark.createDataFrame([(1, "u", "z" * 200), (2, "u", "z" * 200)], "page_id long, url string, html string")
+    write_warc(rows, str(tmp_path), segment_bytes=100, date=datetime.datetime(2025, 1, 2, 3, 4, 5))
+    text = b"".join(gzip.decompress(p.read_bytes()) for p in tmp_path.glob("*.warc.gz"))
+    assert text.count(b"WARC/1.1") == text.count(b"WARC-Date: 2025-01-02T03:04:05Z") == text.count(b"Content-Type: application/http") > 3
