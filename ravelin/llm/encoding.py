@@ -87,13 +87,14 @@ class TextEncoder:
         self.tokenizer, self.remember, self.dtype = tokenizer, remember, np.dtype("<u2" if small else "<u4")
         self._words = _Words(tokenizer, "H" if small else "I")
         added = tokenizer.get_added_tokens_decoder().values()
-        self._added = re.compile("|".join(re.escape(t.content) for t in added), re.IGNORECASE) if added else None
+        self._added, self._normalized = [t.content for t in added], any(t.normalized for t in added)
 
     def encode(self, text: str) -> np.ndarray:
         """Token ids of one text, in the smallest unsigned type that holds the vocabulary."""
         if not text:
             return np.empty(0, self.dtype)
-        if self._added and self._added.search(text):
+        searched = self.tokenizer.normalizer.normalize_str(text) if self._normalized and self.tokenizer.normalizer else text
+        if any(token in searched for token in self._added):
             return np.frombuffer(self._words.whole(text), self.dtype)
         if _RUN_OF_BLANKS.search(text) or text[0].isspace() or text[-1].isspace():
             first, *units = _CUT.split(text)
