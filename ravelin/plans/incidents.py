@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ravelin.functions import label_prefix
-from ravelin.operators.relational import running_total_by_period
+from ravelin.operators.relational import join_on_expressions, running_total_by_period
 from ravelin.session import read_table
 
 INCIDENT_SCHEMA = T.StructType([
@@ -146,6 +146,28 @@ def offense_code_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def labelled_offences(incidents: DataFrame, codes: DataFrame) -> DataFrame:
+    """Offences per label of the code list, and under UNLISTED those without a code, without a name for it or with a
+    code that the list lacks.
+
+    Both sides compute their key. Incidents are counted by code before the join, so the one key that gathers all
+    unusable codes is a few rows however many incidents it stands for."""
+    unlisted = F.lit(-1)
+    counts = incidents.groupBy("offense_code").agg(F.count("*").alias("offences"), F.count_if(F.col("shooting") == "Y").alias("shootings"))
+    names = dedup_codes(codes).withColumn("name", F.when(F.trim("name") != "", F.upper(F.trim("name"))))
+    known = names.where("name is not null").select("code", "name")
+    code_key = F.when(F.col("offense_code").isNull() | (F.col("offense_code") < 0), unlisted).otherwise(F.col("offense_code"))
+    name_key = F.when(F.col("name").isNull(), unlisted).otherwise(F.col("code"))
+    joined = join_on_expressions(counts, known, code_key, name_key, "left")
+    label = F.coalesce(label_prefix("name"), F.lit("UNLISTED"))
+    return joined.groupBy(label.alias("label")).agg(F.sum("offences").alias("offences"), F.sum("shootings").alias("shootings"), F.count("*").alias("codes"))
+
+
+def incident_offence_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offences, shootings and codes per offence type, those without a usable code under a label of their own."""
+    return labelled_offences(read_table(spark, data_dir, "incidents"), read_table(spark, data_dir, "offense_codes"))
+
+
 def incident_grouping_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts at (district, year) and (district) levels in one Expand-based aggregation."""
     inc = read_table(spark, data_dir, "incidents")
@@ -276,3 +298,11 @@ c AS (SELECT district, year, month, count(*) AS rows FROM n GROUP BY district, y
 SELECT d.district, m.year, m.month, coalesce(c.rows, 0) AS rows
 FROM d CROSS JOIN m LEFT JOIN c ON c.district = d.district AND c.year = m.year AND c.month = m.month
 """
+
+INCIDENT_OFFENCE_LABELS_SQL = """
+WITH names AS (SELECT code, upper(trim(min(name))) AS name FROM offense_codes WHERE code IS NOT NULL GROUP BY code),
+counts AS (SELECT offense_code AS code, count(*) AS offences, count(*) FILTER (shooting = 'Y') AS shootings FROM incidents GROUP BY 1)
+SELECT coalesce(split_part(nullif(name, ''), ' - ', 1), 'UNLISTED') AS label, CAST(sum(offences) AS BIGINT) AS offences,
+       CAST(sum(shootings) AS BIGINT) AS shootings, count(*) AS codes
+FROM counts LEFT JOIN names USING (code) GROUP BY 1
+"""

@@ -98,6 +98,8 @@ SAT_PRODUCT_COLS = ["hk_id", "product_hash", "load_dt", "product_id", "product_n
                     "category_name", "parent_category_id", "parent_category_name"]
 SAT_PURCHASES = ("hk_id bigint, load_dt timestamp_ntz, id bigint, created timestamp_ntz, c_year int, c_month int, "
                  "order_id bigint, product_id bigint, price double, amount bigint, total_sum double")
+#: Purchases whose product no extract has brought yet, until it comes.
+WAITING = "product_hk_id bigint, purchase_hk_id bigint"
 LINK = "product_hk_id bigint, purchase_hk_id bigint"
 REJECTS = "load_dt timestamp_ntz, id bigint, reason string"
 WIDE = ("c_year int, c_month int, parent_category_name string, category_name string, product_name string, "
@@ -126,6 +128,11 @@ def product_dimension(products: DataFrame, bridge: DataFrame, categories: DataFr
     return out.withColumn("product_hash", hash_diff(*attrs))
 
 
+def product_pairs(purchases: DataFrame) -> DataFrame:
+    """Hash keys of staged purchases and their products."""
+    return purchases.select(hash_key("product_id").alias("product_hk_id"), hash_key("id").alias("purchase_hk_id"))
+
+
 class VaultLoad:
     """Loads the vault tables of one database from the source tables in `data_dir`."""
 
@@ -193,6 +200,12 @@ class VaultLoad:
         self._create_empty("sat_products", sat_schema, self._version("sat_products"))
         self._create_empty("sat_purchases", SAT_PURCHASES, bucket_on=["hk_id"])
         self._create_empty("link_purchases_products", LINK, bucket_on=["product_hk_id", "purchase_hk_id"])
+        older = not self.spark.catalog.tableExists(self.t("waiting_purchases"))
+        self._create_empty("waiting_purchases", WAITING)
+        if older and not self.table("staged_purchases").isEmpty():
+            # A vault from before this table existed: find the purchases without a link once.
+            pairs = product_pairs(self.table("staged_purchases"))
+            self._append("waiting_purchases", new_rows(pairs, self.table("link_purchases_products"), ["product_hk_id", "purchase_hk_id"]))
 
     def _version(self, name: str) -> str:
         return f"{self.root}/{name}/v-{uuid.uuid4().hex[:12]}"
@@ -277,21 +290,18 @@ class VaultLoad:
 
     def load_link(self, load_dt) -> None:
         """Pairs (product hk, purchase hk) for staged purchases whose product is in the hub.
-        The delta of one load is the purchases it staged, matched against the whole hub, plus
-        earlier purchases whose product entered the hub in this load (few keys, which
-        adaptive execution broadcasts after measuring them)."""
-        pairs_of = lambda df: df.select(
-            hash_key("product_id").alias("product_hk_id"), hash_key("id").alias("purchase_hk_id"))
-        hub = self.table("hub_products")
-        new_purchases = pairs_of(self.staged_in(load_dt)).join(
-            hub.select(F.col("hk_id").alias("product_hk_id")), "product_hk_id", "left_semi")
-        new_products = hub.where(F.col("load_dt") == ntz_literal(load_dt)).select(
-            F.col("hk_id").alias("product_hk_id"))
-        old_purchases = pairs_of(self.table("staged_purchases")).join(
-            new_products, "product_hk_id", "left_semi")
-        pairs = new_purchases.unionByName(old_purchases).distinct()
+        The delta of one load is the purchases that it staged, matched against the hub, plus earlier ones
+        that wait for a product which entered the hub in this load. Only those are kept to wait, so a load
+        does not read the purchases staged before."""
+        hub = self.table("hub_products").select(F.col("hk_id").alias("product_hk_id"), "load_dt")
+        pairs = product_pairs(self.staged_in(load_dt)).persist()
+        waiting = pairs.join(hub, "product_hk_id", "left_anti")
+        self._append("waiting_purchases", new_rows(waiting, self.table("waiting_purchases"), ["product_hk_id", "purchase_hk_id"]))
+        arrived = self.table("waiting_purchases").join(hub.where(F.col("load_dt") == ntz_literal(load_dt)), "product_hk_id", "left_semi")
+        linked = pairs.join(hub, "product_hk_id", "left_semi").unionByName(arrived).distinct()
         self._append("link_purchases_products",
-                     new_rows(pairs, self.table("link_purchases_products"), ["product_hk_id", "purchase_hk_id"]))
+                     new_rows(linked, self.table("link_purchases_products"), ["product_hk_id", "purchase_hk_id"]))
+        pairs.unpersist()
 
     def load_extract(self, load_dt) -> None:
         """All steps for one extract, in dependency order."""

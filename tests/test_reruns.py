@@ -37,9 +37,10 @@ def test_replayed_scoring_batch_counts_once(spark):
     root = run_dir(spark, "scored")
     scored = spark.range(4).select(F.lit("made up").alias("tweet"), F.lit(1).alias("prediction"), F.lit(0.5).alias("clean_probability"))
     for _ in range(2):
-        tweets.scored_writer(f"{root}/scored")(scored, 0)
+        tweets.scored_writer(f"{root}/scored", f"{root}/report")(scored, 0)
     tweets.run_sliding_counts(spark, f"{root}/scored", f"{root}/changes", f"{root}/checkpoint")
     assert tweets.sliding_counts_result(spark, f"{root}/changes").agg(F.sum("n")).first()[0] == 8
+    assert [r.running_total for r in tweets.scoring_report(spark, f"{root}/report").collect()] == [4]
 
 
 def test_streams_read_tables_stored_as_folders(spark, small_dir):
