@@ -454,7 +454,7 @@ def mart_product_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB) for the final state of every vault table after loading all extracts.
-_VAULT_BASE = r"""
+VAULT_TABLES_SQL = r"""
 WITH o AS (SELECT id, min(created) AS created FROM shop_orders GROUP BY id),
 sv AS (SELECT p.extracted_at AS load_dt, o.created, p.id, p.order_id, p.product_id, p.price, p.amount,
               row_number() OVER (PARTITION BY p.id ORDER BY p.extracted_at) AS rk
@@ -495,15 +495,15 @@ purchase_wide AS (SELECT u.c_year, u.c_month, p.parent_category_name, p.category
                   JOIN sat_purchases u ON u.hk_id = l.purchase_hk_id)
 """
 
-PURCHASES_INCREMENTAL_STAGE_SQL = _VAULT_BASE + "SELECT * FROM staged_purchases"
-PRODUCT_STAGING_MERGE_SQL = _VAULT_BASE + "SELECT * FROM staged_products"
-PRODUCT_HUB_LOAD_SQL = _VAULT_BASE + "SELECT * FROM hub_products"
-PURCHASE_HUB_LOAD_SQL = _VAULT_BASE + "SELECT * FROM hub_purchases"
-PRODUCT_SATELLITE_LOAD_SQL = _VAULT_BASE + "SELECT * FROM sat_products"
-PURCHASE_SATELLITE_LOAD_SQL = _VAULT_BASE + "SELECT * FROM sat_purchases"
-PURCHASE_PRODUCT_LINK_LOAD_SQL = _VAULT_BASE + "SELECT * FROM link_purchases_products"
-PURCHASE_WIDE_REFRESH_SQL = _VAULT_BASE + "SELECT * FROM purchase_wide"
-VAULT_FULL_LOAD_SQL = _VAULT_BASE + """
+PURCHASES_INCREMENTAL_STAGE_SQL = VAULT_TABLES_SQL + "SELECT * FROM staged_purchases"
+PRODUCT_STAGING_MERGE_SQL = VAULT_TABLES_SQL + "SELECT * FROM staged_products"
+PRODUCT_HUB_LOAD_SQL = VAULT_TABLES_SQL + "SELECT * FROM hub_products"
+PURCHASE_HUB_LOAD_SQL = VAULT_TABLES_SQL + "SELECT * FROM hub_purchases"
+PRODUCT_SATELLITE_LOAD_SQL = VAULT_TABLES_SQL + "SELECT * FROM sat_products"
+PURCHASE_SATELLITE_LOAD_SQL = VAULT_TABLES_SQL + "SELECT * FROM sat_purchases"
+PURCHASE_PRODUCT_LINK_LOAD_SQL = VAULT_TABLES_SQL + "SELECT * FROM link_purchases_products"
+PURCHASE_WIDE_REFRESH_SQL = VAULT_TABLES_SQL + "SELECT * FROM purchase_wide"
+VAULT_FULL_LOAD_SQL = VAULT_TABLES_SQL + """
 SELECT 'staged_purchases' AS table_name, count(*) AS row_count FROM staged_purchases
 UNION ALL SELECT 'staged_products', count(*) FROM staged_products
 UNION ALL SELECT 'hub_products', count(*) FROM hub_products
@@ -512,11 +512,11 @@ UNION ALL SELECT 'sat_products', count(*) FROM sat_products
 UNION ALL SELECT 'sat_purchases', count(*) FROM sat_purchases
 UNION ALL SELECT 'link_purchases_products', count(*) FROM link_purchases_products
 """
-MART_CATEGORY_MONTHLY_SQL = _VAULT_BASE + """
+MART_CATEGORY_MONTHLY_SQL = VAULT_TABLES_SQL + """
 SELECT c_year, c_month, category_name, count(category_name) AS cnt FROM purchase_wide
 GROUP BY c_year, c_month, category_name ORDER BY cnt DESC
 """
-MART_PRODUCT_REVENUE_SQL = _VAULT_BASE + """
+MART_PRODUCT_REVENUE_SQL = VAULT_TABLES_SQL + """
 SELECT c_year, c_month, product_name, sum(amount)::BIGINT AS total_count, sum(total_sum) AS total_sum FROM purchase_wide
 GROUP BY c_year, c_month, product_name ORDER BY total_sum DESC
 """
