@@ -50,11 +50,6 @@ class Positioned:
     def group_sizes(self) -> DataFrame:
         return self.blocks.groupBy(*self.keys).agg(F.sum("_blk_cnt").alias("_n"))
 
-    def shifted(self, col: str, offset: int, name: str) -> DataFrame:
-        """(keys, _rn, value of `col` `offset` rows later) for every row that has such a row:
-        an equi-join key that is unique per row, so no key is hot."""
-        return self.numbered.select(*self.keys, (F.col(RN) - offset).alias(RN), F.col(col).alias(name))
-
     def neighbours(self, col: str, offsets: Sequence[int], carry: Sequence[str]) -> DataFrame:
         """One row per input row with `col` at each relative offset (NULL outside the group),
         as columns `{col}@{k}`. Each row sends its value to the positions that need it and one

@@ -34,12 +34,6 @@ def latest_version(df: DataFrame, key: str, version: str) -> DataFrame:
     return picked.select(key, *[F.col("_v")[c].alias(c) for c in [version] + others]).select(*df.columns)
 
 
-def top_k_per_group(df: DataFrame, keys, order: Sequence[Column], k: int, rank_col: str = "rn") -> DataFrame:
-    """The k best rows of each group by `order`, numbered 1..k in `rank_col`."""
-    w = Window.partitionBy(*_names(keys)).orderBy(*order)
-    return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= k)
-
-
 def top_k(df: DataFrame, order: Sequence[Column], k: int, pos_col: str = "pos") -> DataFrame:
     """Global top-k by `order` (planned as TakeOrderedAndProject), numbered 1..k in `pos_col`."""
     top = df.orderBy(*order).limit(k)

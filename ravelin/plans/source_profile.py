@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ravelin.session import run_database
-from ravelin.sources.tables import external_csv_table
+from ravelin.sources.tables import csv_scan_inferred, external_csv_table
 
 #: Columns of the extracts in file order.
 SHOP_EXTRACTS = {
@@ -18,6 +18,9 @@ SHOP_EXTRACTS = {
     "categories": "id bigint, parent_id bigint, name string, position_id bigint",
 }
 
+#: The reader puts the null value where nothing stands; as a character that no text is, it leaves "" an empty text.
+_CSV = {"escape": '"', "multiLine": "true", "nullValue": "\0"}
+
 
 def column_profile(tables: dict[str, DataFrame]) -> DataFrame:
     """Per table and column: rows, missing values and exact number of distinct values.
@@ -43,12 +46,21 @@ def profile_extracts(spark: SparkSession, folder: str) -> DataFrame:
     """Profile of the extracts `<folder>/<table>` (CSV with a header; a quote inside quotes is doubled, nothing between
     two commas is NULL and two quotes are an empty text), read in place through external tables."""
     database = run_database(spark, "extracts")
-    # The reader puts the null value where nothing stands; as a character that no text is, it leaves "" an empty text.
-    options = {"escape": '"', "multiLine": "true", "nullValue": "\0"}
     return column_profile({
-        name: external_csv_table(spark, f"{database}.{name}", f"{folder.rstrip('/')}/{name}", T.StructType.fromDDL(columns), **options)
+        name: external_csv_table(spark, f"{database}.{name}", f"{folder.rstrip('/')}/{name}", T.StructType.fromDDL(columns), **_CSV)
         for name, columns in SHOP_EXTRACTS.items()})
 
 
+def inferred_types(spark: SparkSession, folder: str) -> DataFrame:
+    """The type that the values of every column of the extracts suggest, beside the declared one, to see where a file does
+    not hold what its schema says. Every file is read whole."""
+    rows = []
+    for name, columns in SHOP_EXTRACTS.items():
+        declared = {f.name: f.dataType.simpleString() for f in T.StructType.fromDDL(columns).fields}
+        found = csv_scan_inferred(spark, f"{folder.rstrip('/')}/{name}", **_CSV)
+        rows += [(name, column, declared.get(column), kind) for column, kind in found.dtypes]
+    return spark.createDataFrame(rows, "source string, column_name string, declared_type string, inferred_type string")
+
+
 _COUNTS = "SELECT '{0}' AS source, '{1}' AS column_name, count(*) AS row_count, count(*) - count({1}) AS null_count, count(DISTINCT {1}) AS distinct_count FROM {0}"
 SHOP_SOURCE_PROFILE_SQL = "\nUNION ALL ".join(_COUNTS.format(table, column.split()[0]) for table, columns in SHOP_EXTRACTS.items() for column in columns.split(", "))
