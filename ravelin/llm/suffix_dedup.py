@@ -1,14 +1,18 @@
 """Removal of passages that an earlier document, or an earlier place in the same one, holds already.
 
-A byte goes if some string of `length` bytes over it also starts earlier in the corpus. No machine could
-sort all suffixes of a large corpus, and most need no sorting:
+A byte goes if some string of `length` bytes over it also starts earlier in the corpus. Longest-previous-factor
+arrays tell: for a suffix, the longest beginning that it shares with an earlier one, which is found among its
+neighbours in suffix order. No machine could sort all suffixes of a large corpus, so hashes first bring together
+the texts that may match:
 
 1. Every string of `length` bytes contains an anchor: the 32 bytes in it with the smallest hash. Equal
    strings have equal anchors. Strings in a row with the same anchor form a stretch, kept as two hashes
    (of the anchor and of all its bytes) and a place.
-2. Sorted by these hashes, stretches that repeat an earlier one whole lie next to it: all but the first go.
-3. Stretches that share an anchor but differ elsewhere repeat in part or not at all. Their texts are
-   brought together by anchor and compared with suffix arrays.
+2. Sorted by these hashes, a stretch that seems to repeat an earlier one whole lies next to it. Such stretches in
+   a row that follow the same earlier text form a run. The texts of both meet, and of these only the suffixes at
+   their beginnings need sorting.
+3. Stretches that share an anchor but differ elsewhere repeat in part or not at all. Their texts meet by anchor,
+   and all their suffixes are sorted.
 """
 
 from __future__ import annotations
@@ -18,7 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ravelin.session import run_dir
@@ -30,6 +34,8 @@ _MIX, _SPREAD = _U(0x9E3779B97F4A7C15), _U(0xBF58476D1CE4E5B9)
 _UNMIX = _U(pow(int(_MIX), -1, 1 << 64))
 #: Bytes of text that are hashed or sorted at once.
 _BLOCK = 2 << 20
+#: Runs of copied stretches end where their document passes a multiple of this many bytes.
+_RUN = 1 << 18
 _NO_ID = (1 << 63) - 1
 _PLACE = "doc long, version int, start int"
 
@@ -81,33 +87,55 @@ def stretches(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndar
     return hashes[anchors[starts]], content, starts, ends - starts
 
 
-def earlier_matches(text: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
-    """Which of the strings of `length` bytes at `starts` equal one that comes before it in `starts`.
+def longest_previous_factors(order: np.ndarray, shared: np.ndarray, least: int) -> np.ndarray:
+    """For each suffix, how many bytes it shares with the earlier suffix most like it; 0 if fewer than `least`.
 
-    The strings are put in suffix order by prefix doubling. The longest previous factor at a string is
-    what it shares with the nearest strings above and below it in that order that come earlier; it only
-    matters here whether that is the whole length."""
-    ranks, depth = np.unique(_words(np.concatenate([text, np.zeros(length + 8, np.uint8)]), ">u8").astype(_U), return_inverse=True)[1], 8
-    while 2 * depth < length:
-        ranks, depth = np.unique(ranks[:-depth].astype(_U) << _U(32) | ranks[depth:].astype(_U), return_inverse=True)[1], 2 * depth
-    whole = ranks[starts].astype(_U) << _U(32) | ranks[starts + length - depth].astype(_U)
-    order = np.argsort(whole)  # suffix order; entries are positions in `starts`
-    keys, last = whole[order], len(order)
-    found = np.zeros(last, bool)
-    for step in (-1, 1):
-        near, open_ = np.arange(last) + step, np.arange(last)
+    `order` holds the positions of all suffixes, from 0 on, in suffix order, and `shared` what each shares with the
+    one before it there. The earlier suffix most like a given one is the nearest with a smaller position, above or
+    below it; both share the least that any neighbours on the way do."""
+    factors = np.zeros(len(order), np.int64)
+    for step, likeness in ((-1, shared), (1, np.append(shared[1:], 0))):
+        near, common, open_ = np.arange(len(order)) + step, likeness.astype(np.int64), np.flatnonzero(likeness >= least)
         while len(open_):
-            # Go on past later strings, to where they found theirs, as long as the whole length is shared.
             at = near[open_]
-            inside = (at >= 0) & (at < last)
-            open_, at = open_[inside], at[inside]
-            same = keys[at] == keys[open_]
-            open_, at = open_[same], at[same]
             earlier = order[at] < order[open_]
-            found[order[open_[earlier]]] = True
+            done = order[open_[earlier]]
+            factors[done] = np.maximum(factors[done], common[open_[earlier]])
+            # Go on past later suffixes, to where they stand in their own search.
             open_, at = open_[~earlier], at[~earlier]
-            near[open_] = near[at]
-    return found
+            common[open_], near[open_] = np.minimum(common[open_], common[at]), near[at]
+            open_ = open_[common[open_] >= least]
+    return factors
+
+
+def string_factors(text: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    """Longest previous factors of the strings of `length` bytes at `starts`, each seen as a suffix that ends there:
+    `length` for a string that comes before it in `starts` as well, else 0.
+
+    Prefix doubling puts the strings in suffix order."""
+    ranks, depth = np.unique(_words(np.concatenate([text, np.zeros(length + 8, np.uint8)]), ">u8").astype(_U), return_inverse=True)[1], 8
+    while 2 * depth < length:
+        ranks, depth = np.unique(ranks[:-depth].astype(_U) << _U(32) | ranks[depth:].astype(_U), return_inverse=True)[1], 2 * depth
+    whole = ranks[starts].astype(_U) << _U(32) | ranks[starts + length - depth].astype(_U)
+    order = np.argsort(whole)
+    keys = whole[order]
+    return longest_previous_factors(order, np.concatenate([[0], np.where(keys[1:] == keys[:-1], length, 0)]), length)
+
+
+def passage_factors(passages: list[bytes], least: int) -> np.ndarray:
+    """Longest previous factors of whole passages, given in the order of their places; 0 where under `least`."""
+    order = sorted(range(len(passages)), key=passages.__getitem__)
+    shared = [0] + [_shared(passages[a], passages[b], least) for a, b in zip(order, order[1:])]
+    return longest_previous_factors(np.array(order), np.array(shared), least)
+
+
+def _shared(one: bytes, other: bytes, least: int) -> int:
+    size = min(len(one), len(other))
+    if one[:least] != other[:least]:
+        return 0
+    if one[:size] == other[:size]:
+        return size
+    return int((np.frombuffer(one, np.uint8, size) != np.frombuffer(other, np.uint8, size)).argmax())
 
 
 def _batch(names: str, *columns: np.ndarray) -> pa.RecordBatch:
@@ -117,7 +145,8 @@ def _batch(names: str, *columns: np.ndarray) -> pa.RecordBatch:
 
 
 _STRETCH = f"anchor long, content long, {_PLACE}, strings int"
-_FOUND = f"anchor long, {_PLACE}, strings int, is_copy int"
+#: A stretch to compare, with the place of the one that it seems to repeat whole; that has the start -1 if there is none.
+_FOUND = f"anchor long, {_PLACE}, strings int, source_doc long, source_version int, source_start int"
 
 
 def _stretch_rows(length: int):
@@ -137,9 +166,10 @@ def _stretch_rows(length: int):
 
 
 def _sorted_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From stretches in order: copies of whole earlier stretches, and the first of each content whose
-    anchor has other contents as well. What lies at either end of a partition may go on in the next, so
-    it is always handed to the comparison of texts."""
+    """From stretches in order: those that seem to repeat the one before them whole, and the first of each
+    content whose anchor has other contents as well. What lies at either end of a partition may go on in the
+    next, so it is always compared by anchor."""
+    alone = lambda rows: _batch(_FOUND, *rows[[0, 2, 3, 4, 5]], *np.full((3, rows.shape[1]), [[0], [0], [-1]]))
     before, held, at_edge = None, None, True  # the last row; a first stretch whose successor isn't known
     for batch in batches:
         if not batch.num_rows:
@@ -151,8 +181,8 @@ def _sorted_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
             same_anchor[0] = same_content[0] = False
         repeated_row = same_content & (rows[2:5] == last[2:5]).all(0)
         before = rows[:, -1:]
-        if (copies := rows[:, same_content & ~repeated_row]).shape[1]:
-            yield _batch(_FOUND, *copies[[0, 2, 3, 4, 5]], np.ones(copies.shape[1], int))
+        if (copies := same_content & ~repeated_row).any():
+            yield _batch(_FOUND, *rows[[0, 2, 3, 4, 5]][:, copies], *last[2:5, copies])
         firsts = rows[:, ~same_content]
         if held is not None:
             firsts = np.concatenate([held[0], firsts], 1)
@@ -162,29 +192,75 @@ def _sorted_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
         near = np.concatenate([[at_edge or (held is not None and held[1])], alike]) | np.append(alike, False)
         at_edge, held = False, (firsts[:, -1:], bool(near[-1]))
         if (mixed := firsts[:, :-1][:, near[:-1]]).shape[1]:
-            yield _batch(_FOUND, *mixed[[0, 2, 3, 4, 5]], np.zeros(mixed.shape[1], int))
+            yield alone(mixed)
     if held is not None:
-        yield _batch(_FOUND, *held[0][[0, 2, 3, 4, 5]], np.zeros(1, int))
+        yield alone(held[0])
+
+
+def copied_runs(copies: DataFrame) -> DataFrame:
+    """Both texts of every run of copied stretches as rows (anchor, part, parts, doc, version, start, strings) with the
+    same anchor, a hash of the run's place, and part -1.
+
+    Each copy follows the one before it, not the first, so a text with any number of copies forms pairs only."""
+    place = ["doc", "version"]
+    in_text = Window.partitionBy(*place).orderBy("start")
+    source = F.struct("source_doc", "source_version", (F.col("source_start") - F.col("start")).alias("shift"))
+    before = lambda column: F.lag(column).over(in_text)
+    goes_on = (before(source) == source) & (before(F.col("start") + F.col("strings")) == F.col("start")) & (before(F.floor(F.col("start") / _RUN)) == F.floor(F.col("start") / _RUN))
+    begins = copies.withColumn("begins", F.when(goes_on, 0).otherwise(1))
+    runs = begins.withColumn("run", F.sum("begins").over(in_text)).groupBy(*place, "run").agg(
+        F.min_by(F.struct("source_doc", "source_version", "source_start"), "start").alias("source"), F.min("start").alias("start"), F.sum("strings").cast("int").alias("strings"))
+    pair = F.array(F.struct(*place, "start"), F.struct(F.col("source.source_doc").alias("doc"), F.col("source.source_version").alias("version"), F.col("source.source_start").alias("start")))
+    rows = runs.select(F.xxhash64(*place, "start").alias("anchor"), "strings", F.explode(pair).alias("at"))
+    return rows.select("anchor", F.lit(-1).alias("part"), F.lit(1).alias("parts"), "at.*", "strings")
 
 
 _PASSAGE = f"anchor long, part int, parts int, {_PLACE}, passage binary"
-_STRING = f"{_PLACE}, string binary"
+#: Bytes from a place on that come again; `string` instead where that is still open.
+_STRING = f"{_PLACE}, bytes int, string binary"
 
 
 def _passages(length: int):
-    """The texts of stretches that wait for comparison, cut out of their documents."""
+    """The texts of stretches and runs that wait for comparison, cut out of their documents."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
         for doc, version, text, waiting in (r.values() for batch in batches for i in range(batch.num_rows) for r in batch.slice(i, 1).to_pylist()):
-            cut = [(w["anchor"], w["part"], w["parts"], doc, version, w["start"], text[w["start"]:w["start"] + w["strings"] - 1 + length]) for w in waiting]
-            columns = [np.array(c) for c in list(zip(*cut))[:-1]]
-            yield _batch(_PASSAGE, *columns, np.array([c[-1] for c in cut], object))
+            for w in waiting:
+                held.append((w["anchor"], w["part"], w["parts"], doc, version, w["start"], text[w["start"]:w["start"] + w["strings"] - 1 + length]))
+                size += len(held[-1][-1])
+                if size > _BLOCK:
+                    yield batch_of(held)
+                    held, size = [], 0
+        if held:
+            yield batch_of(held)
+
+    def batch_of(held: list[tuple]) -> pa.RecordBatch:
+        *numbers, texts = zip(*held)
+        return _batch(_PASSAGE, *map(np.array, numbers), np.array([*texts, None], object)[:-1])
     return rows
 
 
 def _compared(length: int):
-    """Strings of passages that come again, or, of anchors dealt into several parts, that come first in
-    their part: for these `string` holds a 128-bit hash."""
+    """What passages share with earlier ones: bytes from the start of a run on, single strings of other passages.
+    Of anchors dealt into several parts also the strings that come first in their part: for these `string` holds a
+    128-bit hash."""
     def compare(rows: list[dict]) -> Iterator[pa.RecordBatch]:
+        if runs := [r for r in rows if r["part"] < 0]:
+            yield from compare_runs(runs)
+        if others := [r for r in rows if r["part"] >= 0]:
+            yield from compare_strings(others)
+
+    def compare_runs(rows: list[dict]) -> Iterator[pa.RecordBatch]:
+        texts: dict[tuple, bytes] = {}
+        for r in rows:
+            place = r["doc"], r["version"], r["start"]
+            texts[place] = max(texts.get(place, b""), r["passage"], key=len)
+        places = sorted(texts)
+        factors = passage_factors([texts[p] for p in places], length)
+        if (again := factors > 0).any():
+            yield _batch(_STRING, *np.array(places)[again].T, factors[again], np.full(again.sum(), None))
+
+    def compare_strings(rows: list[dict]) -> Iterator[pa.RecordBatch]:
         rows = list({(r["anchor"], r["doc"], r["version"], r["start"]): r for r in rows}.values())
         rows.sort(key=lambda r: (r["doc"], r["version"], r["start"]))
         sizes = np.array([len(r["passage"]) for r in rows])
@@ -192,13 +268,13 @@ def _compared(length: int):
         own = np.repeat(np.arange(len(rows)), counts)
         into = np.arange(len(own)) - np.repeat(np.cumsum(counts) - counts, counts)
         at = (np.cumsum(sizes) - sizes)[own] + into
-        later = earlier_matches(np.frombuffer(text, np.uint8), at, length)
+        later = string_factors(np.frombuffer(text, np.uint8), at, length) == length
         doc, version, start, parts = (np.array([r[k] for r in rows])[own] for k in ("doc", "version", "start", "parts"))
         first = np.flatnonzero(~later & (parts > 1))
         digests = np.array([None, *(xxhash.xxh3_128_digest(text[i:i + length]) for i in at[first])], object)
         chosen, strings = np.concatenate([np.flatnonzero(later), first]), np.concatenate([np.full(later.sum(), None), digests[1:]])
         if len(chosen):
-            yield _batch(_STRING, doc[chosen], version[chosen], (start + into)[chosen], strings)
+            yield _batch(_STRING, doc[chosen], version[chosen], (start + into)[chosen], np.full(len(chosen), length), strings)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size, key = [], 0, None
@@ -261,12 +337,12 @@ def drop_repeated_passages(docs: DataFrame, length: int = 100, most_per_part: in
     sorted_rows = texts.mapInArrow(_stretch_rows(length), _STRETCH).repartitionByRange(*order).sortWithinPartitions(*order)
     sorted_rows.mapInArrow(_sorted_neighbours, _FOUND).write.parquet(path)
     found = spark.read.schema(_FOUND).parquet(path)
-    copies, waiting = found.where("is_copy = 1"), found.where("is_copy = 0")
+    copies, waiting = found.where("source_start >= 0"), found.where("source_start < 0").select("anchor", *place, "start", "strings")
 
     crowded = waiting.groupBy("anchor").count().where(F.col("count") > most_per_part).select("anchor", F.ceil(F.col("count") / most_per_part).cast("int").alias("parts"))
     dealt = waiting.join(crowded, "anchor", "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
     dealt = dealt.withColumn("part", F.pmod(F.xxhash64(*place, "start"), F.col("parts")).cast("int"))
-    by_doc = dealt.groupBy(*place).agg(F.collect_list(F.struct("anchor", "part", "parts", "start", "strings")).alias("waiting"))
+    by_doc = dealt.unionByName(copied_runs(copies)).groupBy(*place).agg(F.collect_list(F.struct("anchor", "part", "parts", "start", "strings")).alias("waiting"))
     passages = texts.join(by_doc, place).select(*place, "text", "waiting").mapInArrow(_passages(length), _PASSAGE)
     strings = passages.repartition("anchor", "part").sortWithinPartitions("anchor", "part").mapInArrow(_compared(length), _STRING)
     strings.write.parquet(f"{path}-strings")
@@ -275,8 +351,6 @@ def drop_repeated_passages(docs: DataFrame, length: int = 100, most_per_part: in
     earliest = firsts.groupBy("string").agg(F.min(F.struct(*place, "start")).alias("earliest"))
     again = firsts.join(earliest, "string").where(F.struct(*place, "start") != F.col("earliest"))
 
-    spans = copies.select(*place, "start", (F.col("start") + F.col("strings") - 1 + length).alias("end"))
-    for more in (strings.where("string is null"), again):
-        spans = spans.union(more.select(*place, "start", F.col("start") + length))
+    spans = strings.where("string is null").union(again.select(strings.columns)).select(*place, "start", (F.col("start") + F.col("bytes")).alias("end"))
     ranges = spans.groupBy(*place).agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
     return texts.join(ranges, place, "left").select("doc", "text", "starts", "ends").mapInArrow(_cut(length), _RESULT)

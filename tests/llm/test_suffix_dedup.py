@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ravelin.llm.suffix_dedup import drop_repeated_passages, earlier_matches, stretches
+from ravelin.llm.suffix_dedup import drop_repeated_passages, longest_previous_factors, passage_factors, stretches, string_factors
 from tests.llm.helpers import documents
 
 
@@ -56,10 +56,38 @@ def test_equal_strings_have_equal_stretches():
     assert len(set(contents[1:].tolist()) - set(again[1].tolist())) == 0
 
 
-def test_earlier_matches_of_many_equal_strings():
+def common(one, other):
+    return next((i for i, (a, b) in enumerate(zip(one, other)) if a != b), min(len(one), len(other)))
+
+
+@pytest.mark.parametrize("least", [1, 3])
+def test_factors_of_all_suffixes_equal_those_of_a_plain_search(least):
+    made = random.Random(4)
+    for text in [b"", b"a", b"aaaaaaaa", b"abcabcabc", *(bytes(made.choices(b"ab", k=60)) for _ in range(30))]:
+        suffixes = [text[i:] for i in range(len(text))]
+        order = sorted(range(len(text)), key=suffixes.__getitem__)
+        shared = [0] * bool(text) + [common(suffixes[a], suffixes[b]) for a, b in zip(order, order[1:])]
+        want = [max((common(s, suffixes[j]) for j in range(i)), default=0) for i, s in enumerate(suffixes)]
+        want = [w if w >= least else 0 for w in want]
+        assert longest_previous_factors(np.array(order, int), np.array(shared, int), least).tolist() == want
+        assert passage_factors(suffixes, least).tolist() == want
+
+
+def test_factors_of_many_equal_strings():
     text = np.frombuffer(b"z" * 5000, np.uint8)
-    found = earlier_matches(text, np.arange(4900), 100)
-    assert not found[0] and found[1:].all()
+    assert string_factors(text, np.arange(4900), 100).tolist() == [0] + [100] * 4899
+
+
+def test_stretches_that_only_seem_equal_are_told_apart():
+    texts = [b"a" * 150 + b"b", b"a" * 150 + b"c", b"d" * 151, b"a" * 150 + b"b"]
+    assert passage_factors(texts, 100).tolist() == [0, 150, 0, 151]
+
+
+def test_copies_longer_than_a_run(spark):
+    made = random.Random(6)
+    long = "".join(made.choices("abcdefgh ", k=600_000))
+    got = drop_repeated_passages(documents(spark, [long, "new " + long[1000:], long + "!"])).collect()
+    assert {r.doc_id: (r.n_removed, bytes(r.kept)) for r in got} == {1: (0, long.encode()), 2: (599_000, b"new "), 3: (600_000, b"!")}
 
 
 def test_ids_repeated_null_or_missing(spark):
