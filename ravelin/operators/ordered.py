@@ -50,6 +50,42 @@ class Positioned:
     def group_sizes(self) -> DataFrame:
         return self.blocks.groupBy(*self.keys).agg(F.sum("_blk_cnt").alias("_n"))
 
+    def ranked(self, by: str) -> DataFrame:
+        """Rows with their ranks in the group by `by`, highest first; the rows must be in that order already.
+
+        `_rn` is the row number, `_rank` one more than the rows with a higher value, `_dense` one more than
+        the higher values, `_upto` the rows with this value or a higher one, and `_n` all rows of the group.
+        Ranks are found within a block; where a value goes on from one task to the next, the block table
+        carries where it begins and ends."""
+        in_block = Window.partitionBy(PID, *self.keys).orderBy(F.desc(by))
+        local = self.rows.withColumns({
+            "_rank": F.rank().over(in_block), "_dense": F.dense_rank().over(in_block),
+            "_upto": F.count(F.lit(1)).over(in_block.rangeBetween(Window.unboundedPreceding, Window.currentRow))})
+        blocks = local.groupBy(PID, *self.keys).agg(
+            F.count(F.lit(1)).alias("_cnt"), F.min(POS).alias("_start"), F.max("_dense").alias("_values"),
+            F.max(by).alias("_high"), F.min("_upto").alias("_high_end"), F.min(by).alias("_low"), F.max("_rank").alias("_low_rank"))
+
+        group, tasks = Window.partitionBy(*self.keys), Window.partitionBy(*self.keys).orderBy(PID)
+        before = tasks.rowsBetween(Window.unboundedPreceding, -1)
+        blocks = blocks.withColumns({"_off": F.coalesce(F.sum("_cnt").over(before), F.lit(0)), "_n": F.sum("_cnt").over(group)})
+        blocks = blocks.withColumns({
+            "_low_rank": F.min(F.col("_off") + F.col("_low_rank")).over(Window.partitionBy(*self.keys, "_low")),
+            "_high_end": F.max(F.col("_off") + F.col("_high_end")).over(Window.partitionBy(*self.keys, "_high")),
+            "_goes_on": F.coalesce(F.lag("_low").over(tasks) == F.col("_high"), F.lit(False))})
+        blocks = blocks.select(
+            PID, *self.keys, "_off", "_n", "_start", "_high", "_low",
+            F.when(F.col("_goes_on"), F.lag("_low_rank").over(tasks)).otherwise(F.col("_off") + 1).alias("_first"),
+            F.when(F.lead("_high").over(tasks) == F.col("_low"), F.lead("_high_end").over(tasks)).otherwise(F.col("_off") + F.col("_cnt")).alias("_last"),
+            (F.coalesce(F.sum("_values").over(before), F.lit(0)) - F.sum(F.col("_goes_on").cast("int")).over(tasks)).alias("_higher"))
+
+        value, off = F.col(by), F.col("_off")
+        ranks = {
+            RN: off + F.col(POS) - F.col("_start") + 1,
+            "_rank": F.when(value == F.col("_high"), F.col("_first")).otherwise(off + F.col("_rank")),
+            "_dense": F.col("_higher") + F.col("_dense"),
+            "_upto": F.when(value == F.col("_low"), F.col("_last")).otherwise(off + F.col("_upto"))}
+        return local.join(blocks, [PID, *self.keys]).withColumns(ranks).drop("_off", "_start", "_high", "_low", "_first", "_last", "_higher")
+
     def neighbours(self, col: str, offsets: Sequence[int], carry: Sequence[str]) -> DataFrame:
         """One row per input row with `col` at each relative offset (NULL outside the group),
         as columns `{col}@{k}`. Each row sends its value to the positions that need it and one

@@ -204,27 +204,19 @@ def purchase_window_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank each line within its product by price descending (row numbers break ties by id):
     row number, rank, dense rank, quartile, relative rank and cumulative distribution.
 
-    Skew-safe: row numbers come from a range-partitioned global sort (ordered.Positioned);
-    rank and cumulative share follow from the first row number and size of each
-    (product, price) group, dense rank from numbering those groups the same way.
+    Skew-safe: the lines are sorted once over all tasks (ordered.Positioned), so a product with very many
+    lines is never ranked in one task.
     """
     lines = priced_lines(spark, data_dir).select("id", "product_id", "price")
-    pos = Positioned(lines, ["product_id"], [F.desc("price"), F.asc("id")])
-    sizes = pos.group_sizes()
-    groups = pos.numbered.groupBy("product_id", "price").agg(
-        F.min(RN).alias("_first"), F.count(F.lit(1)).alias("_cnt"))
-    dense = Positioned(groups, ["product_id"], [F.desc("price")]).numbered.select(
-        "product_id", "price", "_first", "_cnt", F.col(RN).alias("_drnk"))
-    j = pos.numbered.join(dense, ["product_id", "price"]).join(sizes, "product_id")
-    n = F.col("_n")
-    return j.select(
+    n, rank = F.col("_n"), F.col("_rank")
+    return Positioned(lines, ["product_id"], [F.desc("price"), F.asc("id")]).ranked("price").select(
         "id", "product_id", "price",
         F.col(RN).cast("int").alias("rn"),
-        F.col("_first").cast("int").alias("rnk"),
-        F.col("_drnk").cast("int").alias("drnk"),
+        rank.cast("int").alias("rnk"),
+        F.col("_dense").cast("int").alias("drnk"),
         ntile_of(F.col(RN), n, 4).alias("quartile"),
-        F.when(n > 1, (F.col("_first") - 1) / (n - 1)).otherwise(F.lit(0.0)).alias("pct_rank"),
-        ((F.col("_first") + F.col("_cnt") - 1) / n).alias("cume"),
+        F.when(n > 1, (rank - 1) / (n - 1)).otherwise(F.lit(0.0)).alias("pct_rank"),
+        (F.col("_upto") / n).alias("cume"),
     )
 
 

@@ -30,6 +30,16 @@ def test_positions_match_window_when_a_key_spans_tasks(spark):
     assert sorted(map(tuple, got.select(*cols).collect())) == sorted(map(tuple, expected.select(*cols).collect()))
 
 
+def test_ranks_match_windows_when_values_span_tasks(spark):
+    few_values = hot_frame(spark).withColumn("v", F.when(F.col("id") % 3 == 0, F.lit(50)).otherwise(F.col("v") % 4 * 20))
+    for df in (hot_frame(spark), few_values, few_values.limit(0)):
+        got = Positioned(df, ["k"], [F.desc("v"), F.asc("id")], partitions=16).ranked("v")
+        by_value = Window.partitionBy("k").orderBy(F.desc("v"))
+        want = df.select("k", "id", F.row_number().over(Window.partitionBy("k").orderBy(F.desc("v"), "id")), F.rank().over(by_value), F.dense_rank().over(by_value),
+                         F.count("*").over(by_value.rangeBetween(Window.unboundedPreceding, Window.currentRow)), F.count("*").over(Window.partitionBy("k")))
+        assert sorted(map(tuple, got.select("k", "id", RN, "_rank", "_dense", "_upto", "_n").collect())) == sorted(map(tuple, want.collect()))
+
+
 def test_ntile_formula(spark):
     for n in range(1, 12):
         df = spark.range(n).select(F.col("id").alias("i"))
