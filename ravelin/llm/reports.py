@@ -48,8 +48,11 @@ def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pieces of all documents in training sequences of 2048 tokens or a smaller power of two."""
-    return packing.pack_by_length(read_table(spark, data_dir, "documents"), _tokenizer("byte_bpe_50k.json"), END_ID, keep_ids=False)
+    """All documents as training sequences of 2048 tokens or a smaller power of two, stored in buckets of equal length
+    and read back without their ids."""
+    path = run_dir(spark, "packed")
+    packing.write_buckets(packing.pack_by_length(read_table(spark, data_dir, "documents"), _tokenizer("byte_bpe_50k.json"), END_ID), path)
+    return packing.read_buckets(spark, path).drop("ids")
 
 
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:

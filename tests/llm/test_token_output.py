@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ravelin.llm.encoding import TextEncoder
-from ravelin.llm.packing import binary_lengths, pack_by_length
+from ravelin.llm.packing import binary_lengths, pack_by_length, read_buckets, write_buckets
 from ravelin.llm.token_files import read_token_files, write_token_files
 from ravelin.session import run_dir
 from tests.llm.helpers import PROSE, by_id, documents
@@ -72,6 +72,22 @@ def test_pieces_are_binary_and_cover_each_document(spark):
             assert (r.doc_tokens, r.ids_crc32) == (len(ids), crc(ids[r.start:r.start + r.length]))
 
 
+def test_buckets_hold_equal_lengths_and_lasting_sequence_ids(spark):
+    docs = documents(spark, TEXTS).withColumns({"length": F.lit("own"), "ids": F.lit("own")}).repartition(4)
+    path, none = run_dir(spark, "packed"), run_dir(spark, "packed")
+    pieces = pack_by_length(docs, tokenizer_file("byte_bpe_50k.json"), 1, longest=256)
+    write_buckets(pieces, path)
+    got = read_buckets(spark, path)
+    assert got.where("size(ids) != length").count() == 0
+    without_id = [c for c in pieces.columns if c != "sequence_id"]
+    assert sorted(map(str, got.select(without_id).collect())) == sorted(map(str, pieces.select(without_id).collect()))
+    number = lambda: {r.sequence_id: (r.doc_id, r.start) for r in read_buckets(spark, path).collect()}
+    assert number() == number() and len(number()) == got.count()
+    assert {r.length for r in spark.read.parquet(f"{path}/length=256").selectExpr("size(ids) AS length").collect()} == {256}
+    write_buckets(pieces.limit(0), none)
+    assert read_buckets(spark, none).count() == 0
+
+
 def test_packing_rules(spark):
     assert binary_lengths(2048 * 2 + 5, 2048) == [2048, 2048, 4, 1] and binary_lengths(1, 1) == [1]
     with pytest.raises(ValueError):
