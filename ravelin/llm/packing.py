@@ -43,8 +43,8 @@ def pack_by_length(docs: DataFrame, tokenizer_file: str, end_id: int, longest: i
         encoder = text_encoder(tokenizer_file)
         for batch in batches:
             rows: list[list] = [[] for _ in fields]
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = np.append(encoder.encode(text.as_py() or ""), encoder.dtype.type(end_id))
+            for doc_id, text_ids in encoder.encode_batch(batch):
+                ids = np.append(text_ids, encoder.dtype.type(end_id))
                 start = 0
                 for length in binary_lengths(len(ids), longest):
                     piece = ids[start:start + length]

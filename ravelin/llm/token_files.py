@@ -47,8 +47,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
         with store.open_output_stream(f"{folder}/{name}.bin") as out:
             for batch in batches:
                 sizes = np.empty(batch.num_rows, np.int64)
-                for i, text in enumerate(batch.column(1)):
-                    tokens = encoder.encode(text.as_py() or "")
+                for i, (_, tokens) in enumerate(encoder.encode_batch(batch)):
                     out.write(tokens.tobytes() + end)
                     sizes[i] = len(tokens) + 1
                 lengths.append(sizes)

@@ -5,10 +5,12 @@ import zlib
 from itertools import groupby
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from ravelin.llm import encoding
 from ravelin.llm.encoding import TextEncoder
 from ravelin.llm.packing import binary_lengths, pack_by_length, read_buckets, write_buckets
 from ravelin.llm.token_files import read_token_files, write_token_files
@@ -40,6 +42,25 @@ def test_cached_words_give_the_ids_of_whole_texts(name):
         assert [*encoder.encode(text or "").tolist(), 1] == expected(name, text), repr(text)[:40]
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_batches_keep_texts_apart(name, monkeypatch):
+    monkeypatch.setattr(encoding, "_AT_ONCE", 50)
+    texts = [*TEXTS, "a\u00a0 b \u2003c \u3000", "\u2028 a", "“a” – b", "ends ", " starts", "\n", "", None]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(len(texts) + 1)), pa.array(["left out", *texts])], ["id", "text"])
+    for part in (batch.slice(1), batch.slice(0, 0)):
+        got = [(i, [*ids.tolist(), 1]) for i, ids in TextEncoder(tokenizer_file(name)).encode_batch(part)]
+        assert got == [(i, expected(name, text)) for i, text in enumerate(texts, 1)][:len(part)]
+
+
+def test_each_distinct_word_is_encoded_once(monkeypatch):
+    encoder, asked = TextEncoder(tokenizer_file("byte_bpe_50k.json")), []
+    whole = encoder._words.whole
+    monkeypatch.setattr(encoder._words, "whole", lambda text: asked.append(text) or whole(text))
+    for text in ["First 1st word", "First 2nd word", "First 1st word"]:
+        encoder.encode(text)
+    assert asked == ["First", " 1st", " 2nd"]
+
+
 def test_files_round_trip_in_order_of_id(spark):
     docs = documents(spark, TEXTS).withColumn("id", F.lit("own")).repartition(5)
     path = run_dir(spark, "tokens")
