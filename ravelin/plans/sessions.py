edit_sessions: shuffle whole edits once and find sessions from two columns

Symptom: edit_sessions wrote and read about seven times its input in shuffles, 378 MB for 53 MB of edits.
Evidence: The plan had 11 shuffles: one of whole rows to drop redeliveries (136 MB), then separate ones for the sums, the session bounds and the pages, joined twice.
Fix: Session bounds come from editor and time alone. Whole rows are dealt once by editor and slot, and one sort serves both dropping redelivered rows and joining the bounds; sums and distinct pages come from one grouping.
Effect: at 1 GB of input CPU 627 -> 427 s, shuffle 3.52 -> 2.40 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.61 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 302 -> 264 MB; at 6 GB of input CPU 1827 -> 1387 s, shuffle 19.07 -> 13.34 GB, spill 0.00 -> 0.00 GB, read 4.36 -> 3.66 GB, longest task 18 -> 31 s, peak JVM execution memory of a task 537 -> 220 MB; with hot keys, at 1 GB of input CPU 474 -> 448 s, shuffle 3.26 -> 2.25 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.60 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 302 -> 306 MB.

@@ -14,24 +14,25 @@ def edit_sessions(spark: SparkSession, data_dir: str, gap_ms: int = GAP_MS) -> D
     """One row per editor and session: its first and last edit, edits, pages and net bytes. A session ends
     when more than `gap_ms` pass before the next edit; redelivered rows count once.
 
-    Edits in one slot of `gap_ms` always share a session, so they are summed per editor and slot first. The
-    window then orders slots, not edits: an editor with a third of all edits is no larger than others.
+    Edits in one slot of `gap_ms` always share a session, so sessions are found from each slot's first and last
+    edit. The window orders slots, not edits: an editor with a third of all edits is no larger than others.
     """
-    edits = read_table(spark, data_dir, "wiki_edits").distinct().where("username IS NOT NULL AND createdat IS NOT NULL")
+    edits = read_table(spark, data_dir, "wiki_edits").where("username IS NOT NULL AND createdat IS NOT NULL")
     edits = edits.withColumn("slot", F.floor(F.col("createdat") / gap_ms))
-    slots = edits.groupBy("username", "slot").agg(
-        F.min("createdat").alias("first"), F.max("createdat").alias("last"), F.count(F.lit(1)).alias("edits"),
-        F.sum(F.coalesce("bytechange", F.lit(0))).alias("net_bytes"))
+    slots = edits.groupBy("username", "slot").agg(F.min("createdat").alias("first"), F.max("createdat").alias("last"))
     w = Window.partitionBy("username").orderBy("slot")
     break_before = F.coalesce(F.col("first") - F.lag("last").over(w) > gap_ms, F.lit(True))
     slots = slots.withColumn("opens", F.when(break_before, F.col("first"))).withColumn("start", F.max("opens").over(w))
-    sessions = slots.groupBy("username", "start").agg(
-        F.max("last").alias("end"), F.sum("edits").alias("edits"), F.sum("net_bytes").alias("net_bytes"))
 
-    seen = edits.select("username", "slot", "channel", "wikipage").distinct()
-    pages = seen.join(slots.select("username", "slot", "start"), ["username", "slot"]).groupBy("username", "start").agg(
-        F.count_distinct("channel", "wikipage").alias("pages"))  # pairs with a NULL are not counted
-    return sessions.join(pages, ["username", "start"]).select(
+    # Whole rows are shuffled once, by editor and slot: groups that stay small however long the table is. Sorted
+    # with these two first, they serve both the search for copies and the join; distinct() would shuffle them again.
+    same_row = Window.partitionBy(*dict.fromkeys(["username", "slot", *edits.columns])).orderBy("createdat")
+    once = edits.repartition("username", "slot").withColumn("copy", F.row_number().over(same_row)).where("copy = 1")
+    sessions = once.join(slots.select("username", "slot", "start"), ["username", "slot"]).groupBy("username", "start").agg(
+        F.max("createdat").alias("end"), F.count(F.lit(1)).alias("edits"),
+        F.count_distinct("channel", "wikipage").alias("pages"),  # pairs with a NULL are not counted
+        F.sum(F.coalesce("bytechange", F.lit(0))).alias("net_bytes"))
+    return sessions.select(
         "username", F.timestamp_millis("start").alias("session_start"), F.timestamp_millis("end").alias("session_end"),
         "edits", "pages", "net_bytes")
 

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 from ravelin.operators.relational import hot_keys, salted_join
 from ravelin.plans import order_documents, sessions, shop
 from tests.helpers import assert_same_rows
+from tests.test_plans import plan_of
 
 
 @pytest.fixture(params=["sf_dir", "odd_dir"])
@@ -35,6 +36,29 @@ def test_session_goes_on_after_a_gap_of_exactly_the_limit(spark, tmp_path):
     assert sorted(map(tuple, got.collect())) == [("a", 5, 2, 1, 4), ("a", 2 * hour + 6, 1, 1, 2), ("b", hour - 1, 2, 1, 4), ("b", 3 * hour, 1, 1, 2)]
 
 
+def test_sessions_of_odd_edits(spark, tmp_path):
+    edit = (5, "#x", "p", "a", "text", 2, True)
+    rows = [edit, edit, edit[:4] + (None, 2, True), edit[:4] + (None, 2, True), edit[:4] + ("", 2, True), edit[:6] + (None,),
+            (6, None, "p", "a", "text", None, True), (7, "#x", None, "a", "text", 1, True), (8, "#x", "p", "", "text", 1, True),
+            (None, "#x", "p", "a", "text", 2, True), (5, "#x", "p", None, "text", 2, True)]
+    edits = spark.createDataFrame(rows, "createdat long, channel string, wikipage string, username string, commitmessage string, bytechange int, isbot boolean")
+    for name, frame in {"odd": edits, "empty": edits.limit(0)}.items():
+        frame.repartition(3).write.parquet(str(tmp_path / name / "wiki_edits.parquet"))
+        assert_same_rows(sessions.edit_sessions(spark, str(tmp_path / name)), sessions.EDIT_SESSIONS_SQL, str(tmp_path / name))
+    got = sessions.edit_sessions(spark, str(tmp_path / "odd")).select("username", "edits", "pages", "net_bytes")
+    assert sorted(map(tuple, got.collect())) == [("", 1, 1, 1), ("a", 6, 1, 9)]
+
+
+def test_sessions_shuffle_whole_edits_once_for_copies_and_join(spark, sf_dir):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # a join of two large sides
+    try:
+        plan = plan_of(sessions.edit_sessions(spark, sf_dir))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert len(shuffles) == 6 and not any("commitmessage" in line for line in shuffles)
+
+
 def test_hot_key_is_joined_in_many_tasks(spark):
     lines = spark.range(4000).withColumn("k", F.when(F.col("id") % 2 == 0, 1).otherwise(F.col("id")))
     lookup = spark.range(4000).select(F.col("id").alias("k"), (F.col("id") * 10).alias("v"))
