order_documents: shuffle lines once by order and write months without sampling

Symptom: order_documents wrote 52 MB and read 70 MB in shuffles for 10 MB of orders and lines.
Evidence: Lines were shuffled by order and product, then again as arrays by order. To find its ranges, the write built all documents twice, which read those shuffles a second time.
Fix: Lines are dealt once by order for both groupings and the join. Months are rebalanced instead of cut into sampled ranges, and each file is sorted by order id.
Effect: at 1 GB of input CPU 373 -> 326 s, shuffle 0.51 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 5 -> 9 s, peak JVM execution memory of a task 113 -> 75 MB; at 6 GB of input CPU 884 -> 653 s, shuffle 3.02 -> 2.06 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.75 GB, longest task 18 -> 24 s, peak JVM execution memory of a task 369 -> 302 MB; with hot keys, at 1 GB of input CPU 350 -> 319 s, shuffle 0.50 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.12 GB, longest task 4 -> 8 s, peak JVM execution memory of a task 113 -> 75 MB.

@@ -12,18 +12,17 @@ from ravelin.session import read_table, run_database
 def nested_orders(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """One document per id of `orders` (repeated rows are copies): header, line_ids, units and variant names
     per product, and the year and month it was created. An order without lines has empty collections."""
-    per_product = lines.groupBy("order_id", "product_id").agg(
+    # Lines are shuffled once, by order: both groupings and the join then find each order's rows together.
+    per_product = lines.repartition("order_id").groupBy("order_id", "product_id").agg(
         F.sum("amount").alias("units"), F.array_sort(F.collect_set("variant_name")).alias("variants"), F.collect_list("id").alias("ids"))
-    by_product = lambda value: F.map_from_entries(F.collect_list(F.struct("product_id", value))).alias(value)
     per_order = per_product.groupBy("order_id").agg(
-        F.array_sort(F.flatten(F.collect_list("ids"))).alias("line_ids"), by_product("units"), by_product("variants"))
-
-    none = F.array().cast("array<bigint>")
-    headers = orders.dropDuplicates(["id"]).select(F.col("id").alias("order_id"), F.struct("created", "total_price").alias("header"))
-    return headers.join(per_order, "order_id", "left").select(
-        "order_id", "header", F.coalesce("line_ids", none).alias("line_ids"),
-        F.coalesce("units", F.map_from_arrays(none, none)).alias("units"),
-        F.coalesce("variants", F.map_from_arrays(none, F.array().cast("array<array<string>>"))).alias("variants"),
+        F.array_sort(F.flatten(F.collect_list("ids"))).alias("line_ids"), F.collect_list(F.struct("product_id", "units", "variants")).alias("products"))
+
+    headers = orders.groupBy(F.col("id").alias("order_id")).agg(F.first(F.struct("created", "total_price")).alias("header"))
+    return headers.join(per_order, "order_id", "left").withColumn("products", F.coalesce("products", F.array())).select(
+        "order_id", "header", F.coalesce("line_ids", F.array()).alias("line_ids"),
+        F.map_from_arrays("products.product_id", "products.units").alias("units"),
+        F.map_from_arrays("products.product_id", "products.variants").alias("variants"),
         F.year("header.created").alias("part_year"), F.month("header.created").alias("part_month"))
 
 
@@ -32,8 +31,10 @@ def order_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = purchase_lines(spark, data_dir, "order_id", "product_id", "variant_name", "amount")
     documents = nested_orders(read_table(spark, data_dir, "shop_orders"), lines)
     table = f"{run_database(spark, 'order_documents')}.orders"
-    # Ranges over months and ids give each month a few large files, however many orders it has.
-    documents.repartitionByRange("part_year", "part_month", "order_id").write.partitionBy("part_year", "part_month").saveAsTable(table)
+    # Each month's documents go to a few large files, as many as its size needs, sorted by id for lookups. Unlike
+    # ranges, rebalancing needs no sample, for which all documents would be built twice.
+    months = documents.hint("rebalance", F.col("part_year"), F.col("part_month"))
+    months.sortWithinPartitions("part_year", "part_month", "order_id").write.partitionBy("part_year", "part_month").saveAsTable(table)
     return spark.table(table)
 
 

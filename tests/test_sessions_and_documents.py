@@ -1,8 +1,11 @@
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from ravelin.operators.relational import hot_keys, salted_join
 from ravelin.plans import order_documents, sessions, shop
+from ravelin.session import read_table
 from tests.helpers import assert_same_rows
 from tests.test_plans import plan_of
 
@@ -26,6 +29,48 @@ def test_order_documents(spark, folder):
                      order_documents.ORDER_DOCUMENTS_FLAT_HEADER_SQL, folder)
 
 
+def test_documents_of_odd_orders(spark, tmp_path):
+    day = dt.datetime(2024, 2, 29, 12)
+    orders = [(1, day, 5.0), (1, day, 5.0), (2, None, None), (3, day, None), (4, day, 1.0)]
+    lines = [(10, 1, 7, "b", 2, day), (10, 1, 7, "a", 3, day + dt.timedelta(1)), (11, 1, 7, None, None, day), (12, 1, 8, "", -1, day),
+             (13, 2, 7, None, 4, day), (14, 4, 7, "x", None, day), (15, None, 7, "x", 1, day), (16, 99, 7, "x", 1, day)]
+    orders = spark.createDataFrame(orders, "id long, created timestamp_ntz, total_price double")
+    lines = spark.createDataFrame(lines, "id long, order_id long, product_id long, variant_name string, amount long, extracted_at timestamp_ntz")
+    for name, some in {"odd": lines, "no lines": lines.limit(0)}.items():
+        orders.repartition(2).write.parquet(str(tmp_path / name / "shop_orders.parquet"))
+        some.repartition(3).write.parquet(str(tmp_path / name / "purchases.parquet"))
+        documents = order_documents.order_documents(spark, str(tmp_path / name))
+        assert documents.count() == 4
+        assert_same_rows(documents.select("order_id", "header.*", "line_ids", "units", "variants", "part_year", "part_month"),
+                         order_documents.ORDER_DOCUMENTS_FLAT_HEADER_SQL, str(tmp_path / name))
+
+
+def test_documents_shuffle_lines_once(spark, sf_dir):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # a join of two large sides
+    try:
+        plan = plan_of(order_documents.nested_orders(read_table(spark, sf_dir, "shop_orders"), read_table(spark, sf_dir, "purchases")))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert plan.count("Exchange hashpartitioning") == 2  # orders and lines
+
+
+def test_large_months_are_split_into_files_sorted_by_order(spark, sf_dir):
+    settings = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k", "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        documents = order_documents.order_documents(spark, sf_dir)
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+    files = {}
+    for path in documents.inputFiles():
+        ids = [r[0] for r in spark.read.parquet(path).select("order_id").collect()]
+        assert ids == sorted(ids)
+        files.setdefault(path.rsplit("/", 1)[0], []).append(path)
+    assert max(map(len, files.values())) > 1
+
+
 def test_session_goes_on_after_a_gap_of_exactly_the_limit(spark, tmp_path):
     hour, rows = 3_600_000, []
     for user, times in {"a": [5, hour + 5, 2 * hour + 6], "b": [hour - 1, hour, 3 * hour]}.items():
